@@ -153,10 +153,11 @@ def kept_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_from(pages: DataFrame) -> DataFrame:
+def extract_from(pages: DataFrame, carry: tuple = ()) -> DataFrame:
     """Staging-shaped match rows (with url) of the given fetches; one row per kept tr."""
     rows = kept_rows(pages)
     return rows.select(
+        *carry,
         "url",
         "country",
         "competition",

@@ -1,13 +1,38 @@
-"""Readers for a stored star schema kept as Parquet tables under one folder."""
+"""Stored star tables: the read-only snapshot and the folder a job writes to.
+
+A stored warehouse snapshot (``wh_competitions``, ``wh_teams``,
+``wh_matches`` under one folder) is never modified. Jobs that change the star
+write to their own folder instead, and :class:`Star` reads each table as the
+snapshot's rows plus the rows written there, so an increment costs what the
+increment writes, not a copy of the snapshot.
+
+Layout of a written star (all Parquet, fixed schemas):
+
+- ``competitions``, ``teams``, ``times``: append-only dimension tables;
+- ``events``: facts partitioned by ``batch_id``; a batch is written with
+  dynamic partition overwrite, so rewriting the same batch replaces exactly
+  its own facts;
+- ``quarantine``: rejected staged rows with a reason, partitioned by
+  ``batch_id``;
+- ``staging``: the six-column landing table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-COMPETITIONS = "wh_competitions"
-TEAMS = "wh_teams"
-MATCHES = "wh_matches"
+from pitchstar.schemas import COMPETITIONS, EVENTS, STAGING, TEAMS, TIMES
+
+COMPETITIONS_TABLE = "wh_competitions"
+TEAMS_TABLE = "wh_teams"
+MATCHES_TABLE = "wh_matches"
+
+EVENTS_STORED = StructType(EVENTS.fields + [StructField("batch_id", LongType(), False)])
+QUARANTINE = StructType(
+    STAGING.fields + [StructField("reason", StringType(), False), StructField("batch_id", LongType(), False)]
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,22 +41,108 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def competitions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, COMPETITIONS).select(
+    return read_table(spark, folder, COMPETITIONS_TABLE).select(
         F.col("competition_id").cast("bigint"), "name", "country", "alternative_names"
     )
 
 
 def teams(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TEAMS).select(
+    return read_table(spark, folder, TEAMS_TABLE).select(
         F.col("team_id").cast("bigint"), "name", "country", "alternative_names"
     )
 
 
 def matches(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, MATCHES).select(
+    return read_table(spark, folder, MATCHES_TABLE).select(
         F.col("event_id").cast("bigint"),
         F.col("start_time").cast("timestamp_ntz"),
         F.col("home_id").cast("bigint"),
         F.col("away_id").cast("bigint"),
         F.col("competition_id").cast("bigint"),
     )
+
+
+class Star:
+    """A star schema written under ``root``, optionally on top of a read-only snapshot folder."""
+
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.snapshot = snapshot
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def create(self) -> None:
+        """Write the empty tables (fails if a table already exists in this folder)."""
+        empty = self.spark.createDataFrame([], STAGING)
+        empty.write.mode("errorifexists").parquet(self.path("staging"))
+        for name, schema in [("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES)]:
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
+        self.spark.createDataFrame([], EVENTS_STORED).write.mode("errorifexists").partitionBy("batch_id").parquet(
+            self.path("events")
+        )
+        self.spark.createDataFrame([], QUARANTINE).write.mode("errorifexists").partitionBy("batch_id").parquet(
+            self.path("quarantine")
+        )
+
+    def competitions(self) -> DataFrame:
+        own = self._read("competitions", COMPETITIONS)
+        return competitions(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+
+    def teams(self) -> DataFrame:
+        own = self._read("teams", TEAMS)
+        return teams(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+
+    def batches(self) -> DataFrame:
+        """Written facts with their batch_id."""
+        return self._read("events", EVENTS_STORED)
+
+    def events(self) -> DataFrame:
+        own = self.batches().drop("batch_id")
+        return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+
+    def events_except(self, batch_id: int) -> DataFrame:
+        """All facts except those of one written batch (the ids a rewrite of it must stay above)."""
+        own = self.batches().where(F.col("batch_id") != batch_id).drop("batch_id")
+        return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+
+    def times(self) -> DataFrame:
+        from pitchstar.operators.analytics import times_dim
+
+        own = self._read("times", TIMES)
+        return times_dim(matches(self.spark, self.snapshot)).unionByName(own) if self.snapshot else own
+
+    def staging(self) -> DataFrame:
+        return self._read("staging", STAGING)
+
+    def quarantine(self) -> DataFrame:
+        return self._read("quarantine", QUARANTINE)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        df.write.mode("append").parquet(self.path(name))
+
+    def write_batch(self, name: str, df: DataFrame) -> None:
+        """Replace the ``batch_id`` partitions present in ``df`` and keep all others."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path(name))
+        )
+
+    def named_events(self, events: DataFrame | None = None) -> DataFrame:
+        """Facts with the names their ids resolve to (smallest-id duplicates do not repeat facts)."""
+        from pitchstar.schemas import NAMED_EVENT_COLUMNS
+
+        ev = self.events() if events is None else events
+        c = self.competitions().groupBy("competition_id").agg(
+            F.min("name").alias("competition"), F.min("country").alias("country")
+        )
+        t = self.teams().groupBy("team_id").agg(F.min("name").alias("name"))
+        h = t.select(F.col("team_id").alias("home_id"), F.col("name").alias("home"))
+        a = t.select(F.col("team_id").alias("away_id"), F.col("name").alias("away"))
+        return ev.join(c, "competition_id").join(h, "home_id").join(a, "away_id").select(*NAMED_EVENT_COLUMNS)
