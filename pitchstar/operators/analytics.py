@@ -322,3 +322,157 @@ def missing_match_days(events: DataFrame) -> DataFrame:
 def times_dim(events: DataFrame) -> DataFrame:
     """One row per distinct kick-off time with its calendar parts."""
     return events.select("start_time").distinct().select("start_time", *calendar_parts(F.col("start_time")))
+
+
+# DuckDB statements of what the analytics return, over views named after the
+# stored tables (wh_matches, wh_competitions, wh_teams); used as test oracles.
+
+_WIDE_SQL = """
+SELECT m.event_id, m.start_time, c.name AS competition, c.country, h.name AS home, a.name AS away
+FROM wh_matches m
+JOIN wh_competitions c ON c.competition_id = m.competition_id
+JOIN wh_teams h ON h.team_id = m.home_id
+JOIN wh_teams a ON a.team_id = m.away_id
+"""
+
+WIDE_MATCHES_SQL = _WIDE_SQL
+
+MATCHES_IN_MONTH_SQL = f"""
+SELECT start_time, home, away FROM ({_WIDE_SQL}) w
+WHERE competition = 'Champions League' AND year(start_time) = 2021 AND month(start_time) = 5
+ORDER BY start_time
+"""
+
+DAY_LISTING_SQL = f"""
+SELECT * FROM ({_WIDE_SQL}) w
+WHERE CAST(start_time AS DATE) = DATE '2019-05-04'
+ORDER BY start_time, country, competition, home, away, event_id
+"""
+
+TEAM_FIXTURES_SQL = f"""
+WITH w AS ({_WIDE_SQL}),
+names AS (SELECT home AS n FROM w UNION ALL SELECT away FROM w),
+top AS (SELECT n FROM names GROUP BY n ORDER BY count(*) DESC, n LIMIT 1)
+SELECT event_id, start_time, competition, country, 'home' AS role, away AS opponent FROM w WHERE home = (SELECT n FROM top)
+UNION ALL
+SELECT event_id, start_time, competition, country, 'away' AS role, home AS opponent FROM w WHERE away = (SELECT n FROM top)
+ORDER BY start_time
+"""
+
+HEAD_TO_HEAD_SQL = """
+SELECT least(home_id, away_id) AS team_a, greatest(home_id, away_id) AS team_b, count(*) AS n,
+       CAST(sum(CASE WHEN home_id < away_id THEN 1 ELSE 0 END) AS BIGINT) AS a_home,
+       min(start_time) AS first_start, max(start_time) AS last_start
+FROM wh_matches WHERE home_id <> away_id
+GROUP BY 1, 2
+"""
+
+COMPETITION_MONTH_COUNTS_SQL = """
+SELECT m.competition_id, c.name, c.country, CAST(year(start_time) AS INT) AS year,
+       CAST(month(start_time) AS INT) AS month, count(*) AS n
+FROM wh_matches m JOIN wh_competitions c ON c.competition_id = m.competition_id
+GROUP BY m.competition_id, c.name, c.country, year(start_time), month(start_time)
+"""
+
+KICKOFF_PROFILE_SQL = """
+SELECT CAST(dayofweek(start_time) AS INT) AS weekday, CAST(hour(start_time) AS INT) AS hour, count(*) AS n
+FROM wh_matches GROUP BY 1, 2
+"""
+
+BUSIEST_COMPETITIONS_SQL = """
+WITH cnt AS (
+  SELECT CAST(year(start_time) AS INT) AS year, competition_id, count(*) AS n
+  FROM wh_matches WHERE competition_id IN (SELECT competition_id FROM wh_competitions)
+  GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY n DESC, competition_id) AS INT) AS rank FROM cnt)
+SELECT r.year, r.rank, r.competition_id, c.name, c.country, r.n
+FROM r JOIN wh_competitions c ON c.competition_id = r.competition_id WHERE r.rank <= 5
+"""
+
+_APPEARANCES_SQL = """
+SELECT home_id AS team_id, event_id, start_time FROM wh_matches
+UNION SELECT away_id AS team_id, event_id, start_time FROM wh_matches
+"""
+
+TEAM_ACTIVITY_SPAN_SQL = f"""
+WITH app AS ({_APPEARANCES_SQL}),
+days AS (SELECT DISTINCT team_id, CAST(start_time AS DATE) AS d FROM app),
+gaps AS (SELECT team_id, d - lag(d) OVER (PARTITION BY team_id ORDER BY d) AS g FROM days)
+SELECT a.team_id, count(*) AS n, min(start_time) AS first_start, max(start_time) AS last_start,
+       (SELECT CAST(max(g) AS INT) FROM gaps WHERE gaps.team_id = a.team_id) AS longest_gap_days
+FROM app a GROUP BY a.team_id
+"""
+
+CONCURRENT_MATCHES_SQL = """
+WITH q AS (
+  SELECT start_time,
+         time_bucket(INTERVAL 15 MINUTE, start_time)
+           + CASE WHEN time_bucket(INTERVAL 15 MINUTE, start_time) = start_time THEN INTERVAL 0 MINUTE
+                  ELSE INTERVAL 15 MINUTE END AS first_q
+  FROM wh_matches)
+SELECT CAST(instant AS TIMESTAMP) AS instant, count(*) AS n
+FROM (SELECT unnest(generate_series(first_q, start_time + INTERVAL 119 MINUTE + INTERVAL 59 SECOND,
+                                     INTERVAL 15 MINUTE)) AS instant
+      FROM q WHERE first_q < start_time + INTERVAL 120 MINUTE)
+GROUP BY 1
+"""
+
+COMPETITION_TEAM_COUNTS_SQL = """
+WITH t AS (SELECT competition_id, home_id AS id FROM wh_matches UNION SELECT competition_id, away_id FROM wh_matches)
+SELECT f.competition_id, (SELECT count(*) FROM t WHERE t.competition_id = f.competition_id) AS teams, f.n
+FROM (SELECT competition_id, count(*) AS n FROM wh_matches GROUP BY 1) f
+"""
+
+TEAM_REST_DAYS_SQL = f"""
+WITH app AS ({_APPEARANCES_SQL}),
+prev AS (
+  SELECT a.team_id, a.event_id, a.start_time, max(b.start_time) AS prev_start
+  FROM app a LEFT JOIN app b ON b.team_id = a.team_id AND b.start_time < a.start_time
+  GROUP BY a.team_id, a.event_id, a.start_time)
+SELECT team_id, event_id, start_time, prev_start,
+       CAST(CAST(start_time AS DATE) - CAST(prev_start AS DATE) AS INT) AS rest_days
+FROM prev
+"""
+
+COMPETITION_SEASONS_SQL = """
+WITH e AS (
+  SELECT *, CAST(CASE WHEN month(start_time) >= 7 THEN year(start_time) ELSE year(start_time) - 1 END AS INT) AS season
+  FROM wh_matches),
+t AS (SELECT competition_id, season, home_id AS id FROM e UNION SELECT competition_id, season, away_id FROM e),
+b AS (SELECT competition_id, season, min(CAST(start_time AS DATE)) AS first_day, max(CAST(start_time AS DATE)) AS last_day,
+             count(*) AS matches FROM e GROUP BY 1, 2),
+tc AS (SELECT competition_id, season, count(*) AS teams FROM t GROUP BY 1, 2)
+SELECT b.competition_id, b.season, c.name, c.country, b.first_day, b.last_day, b.matches, tc.teams
+FROM b JOIN tc ON tc.competition_id = b.competition_id AND tc.season = b.season
+LEFT JOIN wh_competitions c ON c.competition_id = b.competition_id
+"""
+
+ROLLING_WEEK_COUNTS_SQL = """
+WITH d AS (SELECT competition_id, CAST(start_time AS DATE) AS day, count(*) AS day_matches FROM wh_matches GROUP BY 1, 2)
+SELECT a.competition_id, a.day, a.day_matches, CAST(sum(b.day_matches) AS BIGINT) AS week_matches
+FROM d a JOIN d b ON b.competition_id = a.competition_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.competition_id, a.day, a.day_matches
+"""
+
+MATCH_DAYS_SQL = """
+SELECT CAST(start_time AS DATE) AS day, count(*) AS n FROM wh_matches GROUP BY 1 ORDER BY 1
+"""
+
+MATCH_DATE_BOUNDS_SQL = """
+SELECT min(CAST(start_time AS DATE)) AS first_day, max(CAST(start_time AS DATE)) AS last_day,
+       CAST(max(CAST(start_time AS DATE)) - min(CAST(start_time AS DATE)) + 1 AS INT) AS days
+FROM wh_matches
+"""
+
+MISSING_MATCH_DAYS_SQL = """
+WITH b AS (SELECT min(CAST(start_time AS DATE)) AS lo, max(CAST(start_time AS DATE)) AS hi FROM wh_matches)
+SELECT CAST(d AS DATE) AS day FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT CAST(start_time AS DATE) FROM wh_matches)
+"""
+
+TIMES_DIM_SQL = """
+SELECT DISTINCT start_time, CAST(hour(start_time) AS INT) AS hour, CAST(day(start_time) AS INT) AS day,
+       CAST(weekofyear(start_time) AS INT) AS week, CAST(month(start_time) AS INT) AS month,
+       CAST(year(start_time) AS INT) AS year, CAST(dayofweek(start_time) AS INT) AS weekday
+FROM wh_matches
+"""

@@ -14,6 +14,7 @@ import unicodedata
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from pitchstar.operators.analytics import missing_match_days
 
@@ -99,7 +100,7 @@ def multi_heading_teams(teams: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_name(names):
     """NFKC form, case-folded, outer white space removed and inner runs made one blank."""
 
@@ -202,3 +203,97 @@ def warehouse_audit(events: DataFrame, competitions: DataFrame, teams: DataFrame
     for f in findings[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB statements of what the checks return, over views named after the
+# stored tables; used as test oracles.
+
+ORPHAN_MATCHES_SQL = """
+SELECT event_id, 'competition_id' AS col, competition_id AS ref_id FROM wh_matches
+WHERE competition_id NOT IN (SELECT competition_id FROM wh_competitions)
+UNION ALL
+SELECT event_id, 'home_id', home_id FROM wh_matches WHERE home_id NOT IN (SELECT team_id FROM wh_teams)
+UNION ALL
+SELECT event_id, 'away_id', away_id FROM wh_matches WHERE away_id NOT IN (SELECT team_id FROM wh_teams)
+"""
+
+SELF_MATCHES_SQL = """
+SELECT event_id, start_time, home_id, away_id, competition_id FROM wh_matches WHERE home_id = away_id
+"""
+
+REPLAYED_MATCHES_SQL = """
+SELECT start_time, home_id, away_id, competition_id, count(*) AS n, min(event_id) AS first_event_id,
+       list_slice(list(event_id ORDER BY event_id), 2, count(*)) AS extra_ids
+FROM wh_matches GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+TEAM_DOUBLE_BOOKING_SQL = """
+WITH m AS (SELECT DISTINCT start_time, home_id, away_id, competition_id FROM wh_matches),
+app AS (SELECT start_time, home_id, away_id, competition_id, home_id AS team_id FROM m
+        UNION SELECT start_time, home_id, away_id, competition_id, away_id FROM m)
+SELECT team_id, CAST(start_time AS DATE) AS day, count(*) AS n,
+       list_sort(list_distinct(list(start_time))) AS kickoffs
+FROM app GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+NATURAL_KEY_DUPLICATES_SQL = """
+SELECT 'competitions' AS tbl, name, country, count(*) AS n, min(competition_id) AS min_id, max(competition_id) AS max_id
+FROM wh_competitions GROUP BY name, country HAVING count(*) > 1
+UNION ALL
+SELECT 'teams', name, country, count(*), min(team_id), max(team_id)
+FROM wh_teams GROUP BY name, country HAVING count(*) > 1
+"""
+
+MULTI_HEADING_TEAMS_SQL = """
+SELECT name, count(DISTINCT country) AS n_countries, list_sort(list_distinct(list(country))) AS countries
+FROM wh_teams GROUP BY name HAVING count(DISTINCT country) > 1
+"""
+
+WAREHOUSE_AUDIT_SQL = """
+WITH b AS (SELECT min(CAST(start_time AS DATE)) AS lo, max(CAST(start_time AS DATE)) AS hi FROM wh_matches)
+SELECT 'null' AS "check", 'events' AS tbl, c AS col, coalesce(CAST(event_id AS VARCHAR), '') AS item, CAST(1 AS BIGINT) AS n
+FROM (SELECT event_id, 'event_id' AS c FROM wh_matches WHERE event_id IS NULL
+      UNION ALL SELECT event_id, 'start_time' FROM wh_matches WHERE start_time IS NULL
+      UNION ALL SELECT event_id, 'home_id' FROM wh_matches WHERE home_id IS NULL
+      UNION ALL SELECT event_id, 'away_id' FROM wh_matches WHERE away_id IS NULL
+      UNION ALL SELECT event_id, 'competition_id' FROM wh_matches WHERE competition_id IS NULL)
+UNION ALL
+SELECT 'null', 'competitions', c, coalesce(CAST(competition_id AS VARCHAR), ''), 1
+FROM (SELECT competition_id, 'competition_id' AS c FROM wh_competitions WHERE competition_id IS NULL
+      UNION ALL SELECT competition_id, 'name' FROM wh_competitions WHERE name IS NULL
+      UNION ALL SELECT competition_id, 'country' FROM wh_competitions WHERE country IS NULL)
+UNION ALL
+SELECT 'null', 'teams', c, coalesce(CAST(team_id AS VARCHAR), ''), 1
+FROM (SELECT team_id, 'team_id' AS c FROM wh_teams WHERE team_id IS NULL
+      UNION ALL SELECT team_id, 'name' FROM wh_teams WHERE name IS NULL
+      UNION ALL SELECT team_id, 'country' FROM wh_teams WHERE country IS NULL)
+UNION ALL
+SELECT 'duplicate_id', 'events', 'event_id', CAST(event_id AS VARCHAR), count(*) FROM wh_matches
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_id', 'competitions', 'competition_id', CAST(competition_id AS VARCHAR), count(*) FROM wh_competitions
+WHERE competition_id IS NOT NULL GROUP BY competition_id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_id', 'teams', 'team_id', CAST(team_id AS VARCHAR), count(*) FROM wh_teams
+WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan', 'events', 'competition_id', CAST(event_id AS VARCHAR), 1 FROM wh_matches
+WHERE event_id IS NOT NULL AND competition_id IS NOT NULL
+  AND competition_id NOT IN (SELECT competition_id FROM wh_competitions WHERE competition_id IS NOT NULL)
+UNION ALL
+SELECT 'orphan', 'events', 'home_id', CAST(event_id AS VARCHAR), 1 FROM wh_matches
+WHERE event_id IS NOT NULL AND home_id IS NOT NULL AND home_id NOT IN (SELECT team_id FROM wh_teams WHERE team_id IS NOT NULL)
+UNION ALL
+SELECT 'orphan', 'events', 'away_id', CAST(event_id AS VARCHAR), 1 FROM wh_matches
+WHERE event_id IS NOT NULL AND away_id IS NOT NULL AND away_id NOT IN (SELECT team_id FROM wh_teams WHERE team_id IS NOT NULL)
+UNION ALL
+SELECT 'duplicate_natural_key', 'competitions', 'name,country', name || '|' || country, count(DISTINCT competition_id)
+FROM wh_competitions WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY name, country HAVING count(DISTINCT competition_id) > 1
+UNION ALL
+SELECT 'duplicate_natural_key', 'teams', 'name,country', name || '|' || country, count(DISTINCT team_id)
+FROM wh_teams WHERE name IS NOT NULL AND country IS NOT NULL GROUP BY name, country HAVING count(DISTINCT team_id) > 1
+UNION ALL
+SELECT 'missing_day', 'events', 'start_time', strftime(CAST(d AS DATE), '%Y-%m-%d'), 1
+FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT CAST(start_time AS DATE) FROM wh_matches WHERE start_time IS NOT NULL)
+"""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 COMMENT = r"(?s)<!--.*?-->"
 BLOCK = r"(?s)<tbody\b.*?</tbody>"
@@ -26,7 +27,7 @@ DATA_DT = r"""data-dt\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 TAG = r"<[^>]*>"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def decode_entities(s):
     """Decode HTML character references (named, decimal and hex) in a batch of strings."""
     import html
