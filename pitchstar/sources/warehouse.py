@@ -76,16 +76,20 @@ class Star:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def create(self) -> None:
-        """Write the empty tables (fails if a table already exists in this folder)."""
-        empty = self.spark.createDataFrame([], STAGING)
-        empty.write.mode("errorifexists").parquet(self.path("staging"))
+    def create(self, if_missing: bool = False) -> None:
+        """Write the empty tables.
+
+        Fails if a table already exists in this folder, unless ``if_missing``,
+        which keeps existing tables (a restarted stream reuses its star).
+        """
+        mode = "ignore" if if_missing else "errorifexists"
+        self.spark.createDataFrame([], STAGING).write.mode(mode).parquet(self.path("staging"))
         for name, schema in [("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES)]:
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
-        self.spark.createDataFrame([], EVENTS_STORED).write.mode("errorifexists").partitionBy("batch_id").parquet(
+            self.spark.createDataFrame([], schema).write.mode(mode).parquet(self.path(name))
+        self.spark.createDataFrame([], EVENTS_STORED).write.mode(mode).partitionBy("batch_id").parquet(
             self.path("events")
         )
-        self.spark.createDataFrame([], QUARANTINE).write.mode("errorifexists").partitionBy("batch_id").parquet(
+        self.spark.createDataFrame([], QUARANTINE).write.mode(mode).partitionBy("batch_id").parquet(
             self.path("quarantine")
         )
 
