@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.kickoff import parse_kickoff, valid_rows, with_validation
-from pitchstar.operators import analytics, estimates, graph, page_reports, quality, star
+from pitchstar.operators import aliases, analytics, estimates, graph, page_reports, quality, star
 from pitchstar.plans import deliveries, loads
 from pitchstar.schemas import STAGING_COLUMNS
 from pitchstar.session import new_work_folder
@@ -132,6 +132,10 @@ def team_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.team_components(warehouse.matches(spark, folder))
 
 
+def team_alias_model(spark: SparkSession, folder: str) -> DataFrame:
+    return aliases.team_alias_model(warehouse.teams(spark, folder), warehouse.matches(spark, folder))
+
+
 def volume_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.volume_anomaly_days(warehouse.matches(spark, folder))
 
