@@ -10,7 +10,7 @@ names are never looked at.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchstar.schemas import STAGING_COLUMNS
@@ -41,16 +41,15 @@ def distinct_deliveries(match_files: DataFrame) -> DataFrame:
 def current_lines(match_files: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery, one row per (file_name, line_no).
 
-    The window is partitioned by file name, and the dedup after it is keyed by
-    a superset of that column, so Spark satisfies both with one shuffle.
+    The latest arrival per file is a grouped maximum, which Spark computes
+    partially in every map task, so a file holding a large share of all lines
+    never has to fit one task. Its one-row-per-file result is semi-joined back
+    (broadcast by AQE while it is small) and copies of a delivery are dropped.
     """
-    latest = F.max("arrived_at").over(Window.partitionBy("file_name"))
-    return (
-        match_files.select("file_name", "line_no", "line", "arrived_at")
-        .withColumn("_latest", latest)
-        .where(F.col("arrived_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(["file_name", "arrived_at", "line_no"])
+    lines = match_files.select("file_name", "line_no", "line", "arrived_at")
+    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return lines.join(latest, ["file_name", "arrived_at"], "left_semi").dropDuplicates(
+        ["file_name", "arrived_at", "line_no"]
     )
 
 

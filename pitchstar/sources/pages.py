@@ -13,7 +13,7 @@ batched through Arrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -41,13 +41,17 @@ def usable(pages: DataFrame) -> DataFrame:
 
 
 def page_scan(result_pages: DataFrame) -> DataFrame:
-    """For each url its latest usable fetch (page_date, fetched_at, html)."""
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    return (
-        usable(result_pages)
-        .withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .select("url", "page_date", "fetched_at", "html")
+    """For each url its latest usable fetch (page_date, fetched_at, html).
+
+    The latest fetch time per url is a grouped maximum over the small
+    (url, fetched_at) columns, computed partially before the shuffle; only the
+    chosen fetches carry their bodies onward. A url fetched very often is
+    therefore never sorted in one task.
+    """
+    ok = usable(result_pages).select("url", "page_date", "fetched_at", "html")
+    latest = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return ok.join(latest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url"]).select(
+        "url", "page_date", "fetched_at", "html"
     )
 
 
