@@ -31,6 +31,7 @@ from pitchstar.operators.star import (
 )
 from pitchstar.functions.calendar import calendar_parts
 from pitchstar.schemas import STAGING_COLUMNS
+from pitchstar.session import checkpoint_root
 from pitchstar.sources import csv_files, pages
 from pitchstar.sources.warehouse import Star
 
@@ -96,11 +97,16 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stage_csv(star: Star, match_files: DataFrame) -> DataFrame:
-    """Write the current content of every daily file to staging; returns the malformed lines."""
+    """Write the current content of every daily file to staging; returns the malformed lines.
+
+    The current record lines are chosen once and checkpointed, so the raw
+    lines are scanned and shuffled once for both staging and the report.
+    """
+    checkpoint_root(star.spark)
     star.spark.createDataFrame([], star.staging().schema).write.mode("overwrite").parquet(star.path("staging"))
-    staged = csv_files.staged_rows(match_files)
-    star.append("staging", staged.select(*STAGING_COLUMNS))
-    return csv_files.malformed_lines(match_files)
+    records = csv_files.record_lines(csv_files.current_lines(match_files)).checkpoint(eager=True)
+    star.append("staging", csv_files.parse_records(records).select(*STAGING_COLUMNS))
+    return csv_files.malformed_of(records)
 
 
 def historical_load(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:

@@ -84,10 +84,13 @@ def staged_rows_of(lines: DataFrame) -> DataFrame:
     return parse_records(record_lines(lines))
 
 
+def malformed_of(records: DataFrame) -> DataFrame:
+    """Record lines (from :func:`record_lines`) that do not hold exactly six fields."""
+    return records.where(F.col("n_fields").isNull() | (F.col("n_fields") != 6)).select(
+        "file_name", "line_no", "line", "n_fields"
+    )
+
+
 def malformed_lines(match_files: DataFrame) -> DataFrame:
     """Record lines of the current files that do not hold exactly six fields."""
-    return (
-        record_lines(current_lines(match_files))
-        .where(F.col("n_fields").isNull() | (F.col("n_fields") != 6))
-        .select("file_name", "line_no", "line", "n_fields")
-    )
+    return malformed_of(record_lines(current_lines(match_files)))
