@@ -235,20 +235,31 @@ def competition_team_counts(events: DataFrame) -> DataFrame:
 def team_rest_days(events: DataFrame) -> DataFrame:
     """For each team appearance, the previous strictly earlier kick-off and the days since.
 
-    A RANGE frame ending just before the current start_time gives facts that
-    tie on start_time the same ``prev_start``.
+    No window runs over a team's whole history. Appearances are first reduced
+    to distinct (team, day, kick-off) rows; the previous kick-off inside a day
+    comes from a window over one team-day (at most one row per distinct
+    kick-off time of that day), and the last kick-off of the previous match
+    day from a window over the team's match days. Facts that tie on
+    start_time get the same ``prev_start``. The result is joined back to the
+    appearances on (team, kick-off).
     """
-    app = appearances(events).withColumn("_t", ntz_micros(F.col("start_time")))
-    w = Window.partitionBy("team_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    prev_micros = F.max("_t").over(w)
-    out = app.withColumn("_prev", prev_micros)
-    prev = F.when(F.col("_prev").isNotNull(), ntz_from_micros(F.col("_prev")))
-    return out.select(
+    app = appearances(events)
+    times = app.select("team_id", F.to_date("start_time").alias("_day"), "start_time").distinct()
+    in_day = Window.partitionBy("team_id", "_day").orderBy("start_time")
+    times = times.withColumn("_prev_in_day", F.lag("start_time").over(in_day))
+    days = times.groupBy("team_id", "_day").agg(F.max("start_time").alias("_day_last"))
+    by_day = Window.partitionBy("team_id").orderBy("_day")
+    days = days.withColumn("_prev_day_last", F.lag("_day_last").over(by_day)).drop("_day_last")
+    prev = times.join(days, ["team_id", "_day"]).select(
+        "team_id", "start_time", F.coalesce("_prev_in_day", "_prev_day_last").alias("prev_start")
+    )
+    return app.join(prev, ["team_id", "start_time"]).select(
         "team_id",
         "event_id",
         "start_time",
-        prev.alias("prev_start"),
-    ).withColumn("rest_days", F.datediff(F.to_date("start_time"), F.to_date("prev_start")).cast("int"))
+        "prev_start",
+        F.datediff(F.to_date("start_time"), F.to_date("prev_start")).cast("int").alias("rest_days"),
+    )
 
 
 def competition_seasons(events: DataFrame, competitions: DataFrame) -> DataFrame:
