@@ -55,6 +55,10 @@ def grow_dimensions(star: Star, valid: DataFrame) -> None:
     ]:
         stored = star.competitions() if name == "competitions" else star.teams()
         fresh = unseen(keys, stored, ["name", "country"])
+        # Most increments bring no new key; numbering nothing would still cost
+        # a sort and two checkpoints.
+        if fresh.isEmpty():
+            continue
         star.append(name, dimension(fresh, id_col, next_id_after(stored, id_col)))
 
 
