@@ -281,6 +281,23 @@ def refetch_differences(spark: SparkSession, folder: str) -> DataFrame:
     return page_reports.refetch_differences(_pages(spark, folder))
 
 
+def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected first-page url of every day between the first and last fetched day, with its fetches.
+
+    The base address is the part before the query string of the fetched
+    urls (the smallest one when there are several).
+    """
+    rp = _pages(spark, folder)
+    bounds = rp.agg(
+        F.min("page_date").alias("lo"),
+        F.max("page_date").alias("hi"),
+        F.min(F.regexp_extract("url", r"^([^?]*)", 1)).alias("base"),
+    )
+    span = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<date>"))
+    days = bounds.select("base", F.explode(span).alias("page_date"))
+    return pages.manifest_coverage(pages.page_manifest(days, F.col("base")), rp)
+
+
 # The page batch against the stored star.
 
 

@@ -176,3 +176,38 @@ def extract_from(pages: DataFrame, carry: tuple = ()) -> DataFrame:
 def extract_matches(result_pages: DataFrame) -> DataFrame:
     """Match rows of every url's usable page."""
     return extract_from(page_scan(result_pages))
+
+
+def page_manifest(days: DataFrame, base_url: Column, page: int = 1) -> DataFrame:
+    """Expected results-page url of each day in ``days`` (a ``page_date`` column).
+
+    The url carries the year, the zero-padded month and day and a page
+    number as query parameters after ``base_url``.
+    """
+    d = F.col("page_date")
+    url = F.format_string(
+        "%s?year=%s&month=%s&day=%s&page=%d",
+        base_url,
+        F.date_format(d, "yyyy"),
+        F.date_format(d, "MM"),
+        F.date_format(d, "dd"),
+        F.lit(page),
+    )
+    return days.select("page_date", url.alias("url"))
+
+
+def manifest_coverage(manifest: DataFrame, result_pages: DataFrame) -> DataFrame:
+    """Per expected url: fetches made, usable ones and the latest status (NULL when never fetched)."""
+    ok = (F.col("status_code") == 200) & F.col("html").isNotNull()
+    per_url = result_pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(ok, 1)).alias("usable"),
+        F.max_by("status_code", "fetched_at").alias("latest_status"),
+    )
+    return manifest.join(per_url, "url", "left").select(
+        "page_date",
+        "url",
+        F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"),
+        F.coalesce("usable", F.lit(0)).cast("long").alias("usable"),
+        F.col("latest_status").cast("int"),
+    )
