@@ -235,24 +235,16 @@ def competition_team_counts(events: DataFrame) -> DataFrame:
 def team_rest_days(events: DataFrame) -> DataFrame:
     """For each team appearance, the previous strictly earlier kick-off and the days since.
 
-    No window runs over a team's whole history. Appearances are first reduced
-    to distinct (team, day, kick-off) rows; the previous kick-off inside a day
-    comes from a window over one team-day (at most one row per distinct
-    kick-off time of that day), and the last kick-off of the previous match
-    day from a window over the team's match days. Facts that tie on
-    start_time get the same ``prev_start``. The result is joined back to the
-    appearances on (team, kick-off).
+    Appearances are first reduced to distinct (team, kick-off) pairs, which
+    Spark aggregates partially before the shuffle, so a team with a great
+    many facts (or repeated facts) sends one row per kick-off time. The lag
+    window then runs over those distinct times, and facts that tie on
+    start_time share their ``prev_start`` when joined back.
     """
     app = appearances(events)
-    times = app.select("team_id", F.to_date("start_time").alias("_day"), "start_time").distinct()
-    in_day = Window.partitionBy("team_id", "_day").orderBy("start_time")
-    times = times.withColumn("_prev_in_day", F.lag("start_time").over(in_day))
-    days = times.groupBy("team_id", "_day").agg(F.max("start_time").alias("_day_last"))
-    by_day = Window.partitionBy("team_id").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_day_last").over(by_day)).drop("_day_last")
-    prev = times.join(days, ["team_id", "_day"]).select(
-        "team_id", "start_time", F.coalesce("_prev_in_day", "_prev_day_last").alias("prev_start")
-    )
+    times = app.select("team_id", "start_time").distinct()
+    w = Window.partitionBy("team_id").orderBy("start_time")
+    prev = times.withColumn("prev_start", F.lag("start_time").over(w))
     return app.join(prev, ["team_id", "start_time"]).select(
         "team_id",
         "event_id",
