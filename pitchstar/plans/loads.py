@@ -7,13 +7,15 @@ built to be safe to repeat with one writer:
    dimension and appended, so a second run appends nothing;
 2. the dimensions are read again from storage and the batch's valid rows are
    looked up (smallest id per natural key) and numbered above every fact id
-   of *other* batches;
-3. the facts are written last into their own ``batch_id`` partition with
-   dynamic partition overwrite, so rewriting the batch replaces only itself;
+   of *other* batches, read from the small ``id_marks`` table rather than
+   from the facts;
+3. the facts are written into their own ``batch_id`` partition with dynamic
+   partition overwrite, so rewriting the batch replaces only itself, and the
+   batch's id mark is written beside them;
 4. kick-off times not yet in ``times`` are appended (again an anti-join).
 
 Invalid rows go to the ``quarantine`` table of the batch with their reason.
-Nothing is collected to the driver except single counts.
+Nothing is collected to the driver except single counts and ids.
 """
 
 from __future__ import annotations
@@ -83,19 +85,20 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     star.write_batch("quarantine", bad.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     grow_dimensions(star, valid)
-    others = star.events_except(batch_id)
+    start = star.next_event_id(batch_id)
     facts = keyed_facts(valid, star.competitions(), star.teams()).select(
         "start_time", "home_id", "away_id", "competition_id"
     )
     # Numbered in a total order of the fact columns (ties are identical rows), so a
     # rewrite of the batch gives every row the same id again.
     order = ["start_time", "competition_id", "home_id", "away_id"]
-    numbered = dense_index(facts, "event_id", next_id_after(others, "event_id"), order=order)
+    numbered = dense_index(facts, "event_id", start, order=order)
     star.write_batch(
         "events",
         numbered.select("event_id", "start_time", "home_id", "away_id", "competition_id", F.lit(batch_id).cast("long").alias("batch_id")),
     )
 
+    star.mark_batch(batch_id, start)
     grow_times(star, valid)
     return star.named_events(star.batches().where(F.col("batch_id") == batch_id).drop("batch_id"))
 

@@ -14,7 +14,9 @@ Layout of a written star (all Parquet, fixed schemas):
   its own facts;
 - ``quarantine``: rejected staged rows with a reason, partitioned by
   ``batch_id``;
-- ``staging``: the six-column landing table.
+- ``staging``: the six-column landing table;
+- ``id_marks``: per fact batch the id above its largest, so an increment
+  finds its first id without scanning the fact table.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ TEAMS_TABLE = "wh_teams"
 MATCHES_TABLE = "wh_matches"
 
 EVENTS_STORED = StructType(EVENTS.fields + [StructField("batch_id", LongType(), False)])
+# One row per written fact batch: the id just above the batch's largest id.
+# Batch -1 stands for the read-only snapshot the star is built on.
+ID_MARKS = StructType([StructField("next_id", LongType(), False), StructField("batch_id", LongType(), False)])
+SNAPSHOT_BATCH = -1
+
 QUARANTINE = StructType(
     STAGING.fields + [StructField("reason", StringType(), False), StructField("batch_id", LongType(), False)]
 )
@@ -92,6 +99,12 @@ class Star:
         self.spark.createDataFrame([], QUARANTINE).write.mode(mode).partitionBy("batch_id").parquet(
             self.path("quarantine")
         )
+        marks = self.spark.createDataFrame([], ID_MARKS)
+        if self.snapshot:
+            marks = matches(self.spark, self.snapshot).agg(
+                F.coalesce(F.max("event_id") + 1, F.lit(0)).cast("long").alias("next_id")
+            ).withColumn("batch_id", F.lit(SNAPSHOT_BATCH).cast("long"))
+        marks.write.mode(mode).partitionBy("batch_id").parquet(self.path("id_marks"))
 
     def competitions(self) -> DataFrame:
         own = self._read("competitions", COMPETITIONS)
@@ -109,10 +122,24 @@ class Star:
         own = self.batches().drop("batch_id")
         return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
 
-    def events_except(self, batch_id: int) -> DataFrame:
-        """All facts except those of one written batch (the ids a rewrite of it must stay above)."""
-        own = self.batches().where(F.col("batch_id") != batch_id).drop("batch_id")
-        return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+    def next_event_id(self, batch_id: int) -> int:
+        """The first id a (re)write of ``batch_id`` may use.
+
+        Read from the small ``id_marks`` table of the other batches and the
+        snapshot, not from the facts. A batch whose write failed must be
+        applied again (as a stream does) before a later batch is applied.
+        """
+        marks = self._read("id_marks", ID_MARKS).where(F.col("batch_id") != batch_id)
+        return int(marks.agg(F.coalesce(F.max("next_id"), F.lit(0))).first()[0])
+
+    def mark_batch(self, batch_id: int, start: int) -> None:
+        """Record the id above ``batch_id``'s facts (``start`` when the batch is empty)."""
+        written = self.batches().where(F.col("batch_id") == batch_id).agg(F.max("event_id").alias("_max"))
+        mark = written.select(
+            F.greatest(F.coalesce(F.col("_max") + 1, F.lit(0)), F.lit(start)).cast("long").alias("next_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        self.write_batch("id_marks", mark)
 
     def times(self) -> DataFrame:
         from pitchstar.operators.analytics import times_dim
