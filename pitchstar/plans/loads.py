@@ -20,7 +20,7 @@ Nothing is collected to the driver except single counts and ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.kickoff import with_validation
@@ -65,13 +65,26 @@ def grow_dimensions(star: Star, valid: DataFrame) -> None:
 
 
 def grow_times(star: Star, valid: DataFrame) -> None:
-    """Append the batch's kick-off times that ``times`` lacks, with their calendar parts."""
-    new_times = unseen(valid.select("start_time").distinct(), star.times(), ["start_time"]).select(
-        "start_time", *calendar_parts(F.col("start_time"))
-    )
+    """Append the batch's kick-off times that ``times`` lacks, with their calendar parts.
+
+    The stored times are first limited to the batch's own time range (two
+    values read from the batch), a literal filter that reaches the scan, so
+    an increment does not compare against the whole history.
+    """
+    batch_times = valid.select("start_time").distinct()
+    lo, hi = batch_times.agg(F.min("start_time"), F.max("start_time")).first()
+    if lo is None:
+        return
+    stored = star.times().where(F.col("start_time").between(_ntz_literal(lo), _ntz_literal(hi)))
+    new_times = unseen(batch_times, stored, ["start_time"]).select("start_time", *calendar_parts(F.col("start_time")))
     star.append("times", new_times)
 
 
+def _ntz_literal(value) -> Column:
+    """A wall-clock timestamp value as a TIMESTAMP_NTZ literal, with no time zone applied."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     """Apply staged rows as batch ``batch_id``; returns the batch's facts with names.
 
