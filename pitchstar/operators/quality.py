@@ -22,21 +22,36 @@ FACT_REFERENCES = [("competition_id", "competitions"), ("home_id", "teams"), ("a
 
 
 def orphan_matches(events: DataFrame, competitions: DataFrame, teams: DataFrame) -> DataFrame:
-    """One row per fact and reference column that points to no dimension row."""
-    comp_ids = competitions.select(F.col("competition_id").alias("ref_id")).distinct()
-    team_ids = teams.select(F.col("team_id").alias("ref_id")).distinct()
-    parts = []
+    """One row per fact and reference column that points to no dimension row.
+
+    The three references of each fact are read in one scan as (col, ref_id)
+    rows. Their distinct values, aggregated map-side so a hot competition
+    costs one row per task, are anti-joined with the dimension ids; only the
+    few orphan ids found are joined back to the facts, so no shuffle carries
+    every fact reference.
+    """
+    refs = events.select(
+        "event_id",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("ref_id")) for c, _ in FACT_REFERENCES])
+        ).alias("_r"),
+    ).select("event_id", "_r.col", "_r.ref_id")
+    dim_ids = None
     for col, dim in FACT_REFERENCES:
-        ids = comp_ids if dim == "competitions" else team_ids
-        parts.append(
-            events.select("event_id", F.lit(col).alias("col"), F.col(col).alias("ref_id")).join(
-                ids, "ref_id", "left_anti"
-            )
+        src = competitions.select(F.col("competition_id").alias("ref_id")) if dim == "competitions" else teams.select(
+            F.col("team_id").alias("ref_id")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("event_id", "col", "ref_id")
+        part = src.select(F.lit(col).alias("col"), "ref_id")
+        dim_ids = part if dim_ids is None else dim_ids.unionByName(part)
+    orphan_ids = (
+        refs.select("col", "ref_id")
+        .distinct()
+        .join(dim_ids.distinct(), ["col", "ref_id"], "left_anti")
+        .select(F.col("col").alias("_c"), F.col("ref_id").alias("_id"))
+    )
+    # Null-safe, so a NULL reference (which points to no row) stays an orphan.
+    hit = (F.col("col") == F.col("_c")) & F.col("ref_id").eqNullSafe(F.col("_id"))
+    return refs.join(orphan_ids, hit, "left_semi").select("event_id", "col", "ref_id")
 
 
 def self_matches(events: DataFrame) -> DataFrame:
