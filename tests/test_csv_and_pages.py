@@ -173,3 +173,25 @@ def test_page_reports(spark):
 
     diff = page_reports.refetch_differences(rp).collect()
     assert [(r["earlier_rows"], r["latest_rows"], r["added"], r["lost"]) for r in diff] == [(4, 5, 1, 0)]
+
+
+def test_refetch_differences_compares_only_the_two_latest_fetches(spark):
+    f = dt.datetime(2021, 10, 3, 6, 0)
+    two_rows = BODY.replace(_row("2,10,2021,21,00", "21:00", "Solo vs Other"), "").replace(
+        _row("2,10,2021,20,00", "20:00", "Left - Right - Extra"), ""
+    )
+    extra = _block("Wland: Cup", [_row("2,10,2021,16,00", "16:00", "Up - Down")])
+    wider = BODY.replace("</table>", extra + "</table>")
+    rows = [
+        # The oldest fetch differs most but is not compared.
+        (DAY, URL, 200, "<table>" + _block("Vland: Old", [_row("2,10,2021,9,00", "9:00", "A - B")]) + "</table>", f),
+        (DAY, URL, 200, two_rows, f + dt.timedelta(hours=1)),
+        (DAY, URL, 200, wider, f + dt.timedelta(hours=2)),
+        (DAY, URL, 200, wider, f + dt.timedelta(hours=2)),
+        (DAY, URL, 500, None, f + dt.timedelta(hours=3)),
+        (DAY, URL.replace("page=1", "page=2"), 200, BODY, f),
+    ]
+    rp = spark.createDataFrame(rows, RESULT_PAGES)
+    diff = [(r["url"][-6:], r["earlier_rows"], r["latest_rows"], r["added"], r["lost"]) for r in page_reports.refetch_differences(rp).collect()]
+    # Earlier fetch: 3 extracted rows; latest: those, the two removed rows and the Wland row.
+    assert diff == [("page=1", 3, 6, 3, 0)]
