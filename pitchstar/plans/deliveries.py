@@ -8,7 +8,7 @@ one file's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.calendar import file_day
@@ -116,14 +116,20 @@ def _current_file_facts(star: Star) -> DataFrame:
 def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:
     """Apply every delivery so that each file's facts are those of its latest delivery.
 
-    Deliveries are applied in waves: wave k holds the k-th delivery of every
-    file, so all first deliveries load together and each later wave only
-    touches re-delivered files. A wave appends its new dimension keys, writes
-    its facts (tagged with their file) to partition ``batch_id = k`` and then,
-    in one append to ``file_versions``, makes wave k the current version of
-    its files, which retires their earlier facts even when the new delivery
-    has no valid row. Dimension rows and ids never change. The number of
-    waves is the largest number of deliveries of one file.
+    Deliveries are applied in two waves, however often a file arrives. Wave 1
+    holds the first delivery of every file. Wave 2 holds every later
+    delivery: all of them grow the dimensions (dimensions only grow, so keys
+    of a delivery that a still later one supersedes stay stored), and the
+    latest delivery of each re-delivered file gives its facts. A wave appends
+    its new dimension keys, writes its facts (tagged with their file) to
+    partition ``batch_id = k`` and then, in one append to ``file_versions``,
+    makes wave k the current version of its files, which retires their
+    earlier facts even when the new delivery has no valid row. Dimension rows
+    and ids never change.
+
+    Each delivery's wave comes from grouped minima and maxima of
+    ``arrived_at`` per file, so a file delivered very many times is neither
+    sorted in one task nor replayed delivery by delivery.
     """
     star = Star(spark, root)
     star.create()
@@ -131,20 +137,33 @@ def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: st
     spark.createDataFrame([], FILE_VERSIONS).write.parquet(star.path("file_versions"))
 
     lines = csv_files.distinct_deliveries(match_files)
+    deliveries = lines.select("file_name", "arrived_at").distinct()
+    span = deliveries.groupBy("file_name").agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"))
     waves = (
-        lines.select("file_name", "arrived_at")
-        .distinct()
-        .withColumn("wave", F.row_number().over(Window.partitionBy("file_name").orderBy("arrived_at")).cast("long"))
+        deliveries.join(span, "file_name")
+        .select(
+            "file_name",
+            "arrived_at",
+            F.when(F.col("arrived_at") == F.col("_first"), 1).otherwise(2).cast("long").alias("wave"),
+            (F.col("arrived_at") == F.col("_last")).alias("latest"),
+        )
         .checkpoint(eager=True)
     )
-    n_waves = waves.agg(F.max("wave")).first()[0] or 0
-    for k in range(1, n_waves + 1):
+    for k in (1, 2):
         delivered = waves.where(F.col("wave") == k)
+        if k == 2 and delivered.isEmpty():
+            break
         wave_lines = lines.join(delivered, ["file_name", "arrived_at"], "left_semi")
         checked = with_validation(csv_files.staged_rows_of(wave_lines)).checkpoint(eager=True)
         valid = checked.where(F.col("reason").isNull())
         grow_dimensions(star, valid)
-        facts = keyed_facts(valid, star.competitions(), star.teams()).select(
+        # Only the latest delivery of a file gives its facts; in wave 1 that is
+        # a file's single delivery, in wave 2 its last re-delivery.
+        final = valid
+        if k == 2:
+            latest_lines = lines.join(delivered.where("latest"), ["file_name", "arrived_at"], "left_semi")
+            final = valid_rows(csv_files.staged_rows_of(latest_lines)).checkpoint(eager=True)
+        facts = keyed_facts(final, star.competitions(), star.teams()).select(
             "start_time", "home_id", "away_id", "competition_id", "file_name"
         )
         stored = spark.read.schema(FILE_EVENTS).parquet(star.path("file_events")).where(F.col("batch_id") != k)
@@ -157,9 +176,9 @@ def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: st
             .partitionBy("batch_id")
             .parquet(star.path("file_events"))
         )
-        delivered.select("file_name", F.col("wave").alias("batch_id")).write.mode("append").parquet(
-            star.path("file_versions")
-        )
-        grow_times(star, valid)
+        delivered.select("file_name").distinct().select("file_name", F.lit(k).cast("long").alias("batch_id")).write.mode(
+            "append"
+        ).parquet(star.path("file_versions"))
+        grow_times(star, final)
     current = _current_file_facts(star).select(*EVENTS.names)
     return star.named_events(current).select(*NAMED_EVENT_COLUMNS)

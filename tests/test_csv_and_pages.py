@@ -195,3 +195,31 @@ def test_refetch_differences_compares_only_the_two_latest_fetches(spark):
     diff = [(r["url"][-6:], r["earlier_rows"], r["latest_rows"], r["added"], r["lost"]) for r in page_reports.refetch_differences(rp).collect()]
     # Earlier fetch: 3 extracted rows; latest: those, the two removed rows and the Wland row.
     assert diff == [("page=1", 3, 6, 3, 0)]
+
+
+def test_correction_upsert_keeps_only_the_latest_of_many_deliveries(spark, tmp_path):
+    from pitchstar.sources.warehouse import Star
+
+    other = "history/2020/20200302_01.csv"
+    head = "Country,Competition,Time,Home,Away,Date"
+    first = [head, "England,Premier League,15:00,Alpha,Beta,20200301", "England,Premier League,17:00,Gamma,Delta,20200301"]
+    middle = [head, "England,Premier League,15:00,Alpha,Mu,20200301"]
+    last = [head, "England,Premier League,15:00,Alpha,Beta,20200301", "England,Premier League,15:00,Alpha,Beta,20200301"]
+    rows = (
+        _delivery(first, T)
+        + _delivery(first, T)[1:2]
+        + _delivery(middle, T + dt.timedelta(days=1))
+        + _delivery(last, T + dt.timedelta(days=2))
+        + _delivery([head, "Spain,Liga,20:00,Nu,Xi,20200302"], T + dt.timedelta(days=1), other)
+    )
+    root = str(tmp_path / "star")
+    got = deliveries.file_correction_upsert(spark, _files(spark, rows), root)
+    facts = sorted((r["home"], r["away"], r["start_time"].hour) for r in got.collect())
+    assert facts == [("Alpha", "Beta", 15), ("Alpha", "Beta", 15), ("Nu", "Xi", 20)]
+    star = Star(spark, root)
+    teams = {r["name"]: r["team_id"] for r in star.teams().collect()}
+    # Dimensions only grow: teams of superseded deliveries stay, each under one id.
+    assert sorted(teams) == ["Alpha", "Beta", "Delta", "Gamma", "Mu", "Nu", "Xi"]
+    assert star.teams().count() == 7
+    ids = {(r["home"], r["home_id"]) for r in got.collect()}
+    assert ids == {("Alpha", teams["Alpha"]), ("Nu", teams["Nu"])}
