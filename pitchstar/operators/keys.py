@@ -10,6 +10,11 @@ low 33 bits are the row's index inside its partition.
 
 With ``order`` the input is first range-partitioned and sorted, so ids follow
 the global order and do not depend on how the input was partitioned.
+
+A caller that has counted its input (or a superset of it) may pass
+``rows``: an ordered input of at most ``ONE_TASK_ROWS`` rows (a checked bound, typically the few new keys
+of an increment) is then numbered by one global ``row_number()``, which
+gives the same ids with fewer jobs than the partition offsets.
 """
 
 from __future__ import annotations
@@ -21,13 +26,20 @@ from pitchstar.session import checkpoint_root
 
 _LOW_BITS = (1 << 33) - 1
 
+# Largest counted input that one ordered task numbers on its own.
+ONE_TASK_ROWS = 100_000
+
 
-def dense_index(df: DataFrame, id_col: str, next_id=0, order: list | None = None) -> DataFrame:
+def dense_index(df: DataFrame, id_col: str, next_id=0, order: list | None = None, rows: int | None = None) -> DataFrame:
     """Add ``id_col`` with values next_id, next_id + 1, ... one per row, without gaps.
 
     ``next_id`` is an int or a one-row, one-column DataFrame (for example the
-    stored maximum id plus one), so it never passes through the driver.
+    stored maximum id plus one), so it never passes through the driver on
+    the partition-offset path. ``rows`` is a counted upper bound on the input's
+    rows, when the caller has one.
     """
+    if order and rows is not None and rows <= ONE_TASK_ROWS:
+        return _number_in_one_task(df, id_col, next_id, order)
     checkpoint_root(df.sparkSession)
     if order:
         df = df.orderBy(*order)
@@ -60,3 +72,15 @@ def dense_index(df: DataFrame, id_col: str, next_id=0, order: list | None = None
 def next_id_after(df: DataFrame, id_col: str) -> DataFrame:
     """One row, one column ``next_id``: max(id) + 1, or 0 for an empty table."""
     return df.agg(F.coalesce(F.max(id_col) + 1, F.lit(0)).cast("long").alias("next_id"))
+
+
+def _number_in_one_task(df: DataFrame, id_col: str, next_id, order: list) -> DataFrame:
+    """Ids in ``order`` from one global window over a small counted input.
+
+    A DataFrame ``next_id`` is read as one scalar first, so writing the ids
+    into the table it was taken from never rereads that table.
+    """
+    if isinstance(next_id, DataFrame):
+        next_id = next_id.first()[0]
+    rank = F.row_number().over(Window.orderBy(*order))
+    return df.withColumn(id_col, (F.lit(int(next_id or 0)) - 1 + rank).cast("long"))

@@ -30,16 +30,16 @@ def team_keys(staged_valid: DataFrame) -> DataFrame:
     return staged_valid.select(F.explode(F.array("home", "away")).alias("name"), "country").distinct()
 
 
-def surrogate_keys(keys: DataFrame, id_col: str, next_id=0) -> DataFrame:
+def surrogate_keys(keys: DataFrame, id_col: str, next_id=0, rows: int | None = None) -> DataFrame:
     """Number distinct (name, country) pairs by (country, name) in code-point order from ``next_id``."""
-    return dense_index(keys.select("name", "country"), id_col, next_id, order=["country", "name"]).select(
+    return dense_index(keys.select("name", "country"), id_col, next_id, order=["country", "name"], rows=rows).select(
         "name", "country", id_col
     )
 
 
-def dimension(keys: DataFrame, id_col: str, next_id=0) -> DataFrame:
-    """Dimension rows (id, name, country, alternative_names) for the given keys."""
-    return surrogate_keys(keys, id_col, next_id).select(
+def dimension(keys: DataFrame, id_col: str, next_id=0, rows: int | None = None) -> DataFrame:
+    """Dimension rows (id, name, country, alternative_names) for the given keys (``rows`` of them, when counted)."""
+    return surrogate_keys(keys, id_col, next_id, rows).select(
         id_col, "name", "country", F.lit(None).cast("string").alias("alternative_names")
     )
 

@@ -83,6 +83,20 @@ def test_surrogate_keys_equal_a_global_ranking(spark, data_dir):
     assert sorted(got) == [(100 + i, c, n) for i, (c, n) in enumerate(names)]
 
 
+def test_one_task_numbering_equals_partition_offsets(spark, data_dir):
+    from pitchstar.operators.keys import dense_index
+
+    folder = f"{data_dir}/odd"
+    facts = _valid_staged(spark, folder).repartition(5)
+    order = ["start_time", "competition", "country", "home", "away"]
+    start = spark.createDataFrame([(7,)], "next_id long")
+    n = facts.count()
+    small = {(r["event_id"], *[r[c] for c in order]) for r in dense_index(facts, "event_id", start, order, rows=n).collect()}
+    large = {(r["event_id"], *[r[c] for c in order]) for r in dense_index(facts, "event_id", start, order).collect()}
+    assert small == large
+    assert sorted(i for i, *_ in small) == list(range(7, 7 + n))
+
+
 def test_events_fact_uses_smallest_stored_ids(spark, data_dir):
     folder = f"{data_dir}/odd"
     staged = csv_files.staged_rows(warehouse.read_table(spark, folder, "match_files"))
