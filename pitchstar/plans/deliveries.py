@@ -22,6 +22,41 @@ from pitchstar.sources.warehouse import Star
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+# DuckDB statements of file_deliveries and late_files over a match_files view,
+# used to test them. A delivery's content is its sorted list of (line_no, line).
+FILE_DELIVERIES_SQL = """
+WITH lines AS (SELECT DISTINCT file_name, arrived_at, line_no, line FROM match_files),
+deliveries AS (
+    SELECT file_name, arrived_at, list((line_no, line) ORDER BY line_no, line) AS content
+    FROM lines GROUP BY file_name, arrived_at
+),
+compared AS (
+    SELECT *, first(content ORDER BY arrived_at) OVER (PARTITION BY file_name) AS first_content
+    FROM deliveries
+)
+SELECT file_name,
+       CAST(try_strptime(regexp_extract(file_name, '^.*([0-9]{8})', 1), '%Y%m%d') AS DATE) AS file_day,
+       count(*) AS deliveries,
+       min(arrived_at) AS first_arrived_at,
+       max(arrived_at) AS last_arrived_at,
+       bool_or(content IS DISTINCT FROM first_content) AS changed
+FROM compared GROUP BY file_name
+"""
+
+LATE_FILES_SQL = """
+WITH firsts AS (
+    SELECT file_name,
+           CAST(try_strptime(regexp_extract(file_name, '^.*([0-9]{8})', 1), '%Y%m%d') AS DATE) AS file_day,
+           min(arrived_at) AS first_arrived_at
+    FROM match_files GROUP BY file_name
+)
+SELECT file_name, file_day, first_arrived_at,
+       CAST(date_diff('day', file_day, CAST(first_arrived_at AS DATE)) AS INTEGER) AS days_late
+FROM firsts
+WHERE date_diff('day', file_day, CAST(first_arrived_at AS DATE)) > 2
+"""
+
+
 def file_deliveries(match_files: DataFrame) -> DataFrame:
     """Per file: deliveries, first and last arrival, and whether a later delivery changed its lines.
 

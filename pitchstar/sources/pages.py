@@ -55,6 +55,18 @@ def page_scan(result_pages: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB statement of page_scan over a result_pages view, used to test it.
+PAGE_SCAN_SQL = """
+WITH ok AS (
+    SELECT url, page_date, fetched_at, html FROM result_pages
+    WHERE status_code = 200 AND html IS NOT NULL
+),
+latest AS (SELECT url, max(fetched_at) AS fetched_at FROM ok GROUP BY url)
+SELECT DISTINCT ok.url, ok.page_date, ok.fetched_at, ok.html
+FROM ok JOIN latest ON ok.url = latest.url AND ok.fetched_at = latest.fetched_at
+"""
+
+
 def strip_comments(html: Column) -> Column:
     return F.regexp_replace(html, COMMENT, "")
 
