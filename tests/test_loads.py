@@ -97,6 +97,24 @@ def test_one_task_numbering_equals_partition_offsets(spark, data_dir):
     assert sorted(i for i, *_ in small) == list(range(7, 7 + n))
 
 
+def test_numbering_above_the_bound_spreads_over_tasks(spark, data_dir, monkeypatch):
+    import contextlib
+    import io
+
+    from pitchstar.operators import keys
+
+    monkeypatch.setattr(keys, "ONE_TASK_ROWS", 3)
+    facts = _valid_staged(spark, f"{data_dir}/odd").repartition(5)
+    order = ["start_time", "competition", "country", "home", "away"]
+    n = facts.count()
+    numbered = keys.dense_index(facts, "event_id", 0, order, rows=n)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        numbered.explain()
+    assert "Window" not in plan.getvalue()
+    assert sorted(r["event_id"] for r in numbered.collect()) == list(range(n))
+
+
 def test_events_fact_uses_smallest_stored_ids(spark, data_dir):
     folder = f"{data_dir}/odd"
     staged = csv_files.staged_rows(warehouse.read_table(spark, folder, "match_files"))
