@@ -14,7 +14,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchstar.llm import id_blocks, language, packing, quality, secrets
+from pitchstar.llm import (
+    decontamination,
+    id_blocks,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    url_filter,
+)
 from pitchstar.session import new_work_folder
 
 
@@ -61,6 +72,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdicts(_table(spark, folder, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of its words found and the runs they lie in."""
+    found = decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "item_words", "covered_words", "tiles")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's url."""
+    return url_filter.url_verdicts(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings found elsewhere, and a digest of the rest."""
+    kept = repeats.without_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group, number of links and number of copies of every document."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that keeps a line: its text without repeated lines, as a digest, and how many went."""
+    kept = line_dedup.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from four fifths of the labelled ones; the rest is held out."""
     docs = _table(spark, folder, "documents")
