@@ -34,15 +34,18 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
-class Encoder:
-    """Encodes texts to unsigned 32-bit ids in the machine's (little-endian) byte order, without special tokens."""
+class Encoder(dict):
+    """Encodes texts to unsigned 32-bit ids in the machine's (little-endian) byte order, without special tokens.
+
+    As a dict it maps every chunk met so far to its ids.
+    """
 
     def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
         # A vocabulary with word ends drops white space and case; a byte-level one keeps both.
         self.word_ends = bool(self.model.end_of_word_suffix)
         if self.word_ends:
@@ -54,10 +57,14 @@ class Encoder:
         self.chunks = re.compile(chunks).findall
         self.pieces = regex.compile(pieces).findall
 
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = self._ids(chunk)
+        return ids
+
     def _ids(self, chunk: str) -> bytes:
         """Ids of a chunk not met before."""
         if chunk[-1] in ",." and chunk[-2:-1].isalpha() and chunk[-2] < "\u0100":  # a letter and a mark never merge
-            return (self.known.get(chunk[:-1]) or self._ids(chunk[:-1])) + self._merged([chunk[-1]])
+            return self[chunk[:-1]] + self._merged([chunk[-1]])
         if not (chunk.isascii() or max(chunk) < "\u0100"):
             return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         if self.word_ends:
@@ -72,15 +79,16 @@ class Encoder:
     def _merged(self, pieces: list[str]) -> bytes:
         return array("I", [token.id for piece in pieces for token in self.model.tokenize(piece)]).tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        if self.word_ends and (text.isascii() or max(text) < "\u0100"):
+            text = text.lower()  # fewer chunks to remember; beyond Latin-1 the library knows better
+        return self.chunks(text)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every whole text as bytes; a null text has none."""
-        split = [self.chunks(text) if text else [] for text in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        known = self.known
-        for chunk in set().union(*split).difference(known):
-            known[chunk] = self._ids(chunk)
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        if len(self) > self.remembered:
+            self.clear()
+        return [b"".join(map(self.__getitem__, self._split(text))) if text else b"" for text in texts]
 
 
 @lru_cache(maxsize=2)
