@@ -104,7 +104,7 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that keeps a line: its text without repeated lines, as a digest, and how many went."""
     kept = line_dedup.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))
+    return kept.select("doc_id", "n_removed", F.sha2("text", 256).alias("text_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,11 +32,9 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, SPACE), "")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Add the document's own key: doc_id (null last) and the hash of its text."""
-    return docs.withColumns(
-        {"doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "text_key": F.xxhash64("text")}
-    )
+def _keys() -> list[Column]:
+    """The document's own key: doc_id (null last) and the hash of its text."""
+    return [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64("text").alias("text_key")]
 
 
 def _halves() -> list[Column]:
@@ -54,12 +52,12 @@ def _halves() -> list[Column]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Place, hash and half keys of every line with enough words."""
-    lines = _keyed(docs.select("doc_id", "text")).select(
-        "doc", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    lines = lines.select(*PLACE, _words(F.col("line")).alias("words")).where(F.size("words") >= LEAST_WORDS)
-    near = F.when(F.size("words") >= NEAR_WORDS, F.array(*_halves()))
-    return lines.select(*PLACE, F.xxhash64("words").alias("line"), *[near[k].alias(f"half_{k}") for k in range(4)])
+    lines = docs.select(*_keys(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Exploding a list of one or none filters without splitting the line twice.
+    enough = F.filter(F.array(_words(F.col("line"))), lambda words: F.size(words) >= LEAST_WORDS)
+    lines = lines.select(*PLACE, F.explode(enough).alias("words"))
+    halves = F.when(F.size("words") >= NEAR_WORDS, F.array(*_halves()))
+    return lines.select(*PLACE, F.xxhash64("words").alias("line"), halves.alias("halves"))
 
 
 def _variants(candidates: DataFrame) -> DataFrame:
@@ -112,23 +110,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     lines = stored(_lines(docs), "lines")
-    halves = [f"half_{k}" for k in range(4)]
     texts = stored(
-        lines.groupBy("line", *halves).agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "texts"
+        lines.groupBy("line", "halves").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "texts"
     )
 
     # Different lines that share a half, with their words.
-    cut = texts.where("half_0 is not null").select("line", F.explode(F.array(*halves)).alias("half"))
+    cut = texts.select("line", F.explode("halves").alias("half"))
     shared = cut.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     near = texts.join(cut.join(shared, "half").select("line").distinct(), "line").select("line", "first", "first.*")
-    own = _keyed(docs.select("doc_id", "text")).select("doc", "text_key", "text")
-    candidates = near.join(own, ["doc", "text_key"]).select(
+    candidates = near.join(docs.select(*_keys(), "text"), ["doc", "text_key"]).select(
         "line", "first", _words(F.get(F.split("text", "\n"), F.col("line_no"))).alias("words")
     )
     candidates = stored(candidates.dropDuplicates(["line"]), "candidates")
 
     # Of each key that several lines have: the earliest with a variant of that key, and the earliest that is it.
-    variants = _variants(candidates)
+    variants = stored(_variants(candidates), "variants")
     several = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     linked = stored(variants.join(several, "key").join(candidates.select("line", "first"), "line"), "linked")
     place = F.struct("first", "line")
@@ -149,22 +145,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents without lines that repeat an earlier one, plus n_lines and n_removed.
+    """The documents without lines that repeat an earlier one, plus n_removed.
 
     A document that had words and keeps none is a copy and goes. Texts without
     repeated lines, null ones too, stay as they are. Columns keep their order.
     """
     gone = repeated_lines(docs).groupBy("doc", "text_key").agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_own"), "doc_id", "text")
-    joined = _keyed(own).join(gone, ["doc", "text_key"], "left").withColumn("_lines", lines)
-    kept = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+    # Columns go by their position meanwhile, so that no name can clash.
+    own = {name: f"own_{k}" for k, name in enumerate(docs.columns)}
+    keyed = docs.select(*_keys(), *[F.col(f"`{name}`").alias(to) for name, to in own.items()])
+    text = F.col(own["text"])
+    joined = keyed.join(gone, ["doc", "text_key"], "left").withColumn(
+        "_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n"))
+    )
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
+    kept = F.when(F.col("_gone").isNull(), text).otherwise(
         F.array_join(F.transform(stay, lambda k: F.get("_lines", k)), "\n")
     )
-    out = joined.withColumn("_kept", kept).where(F.col("_gone").isNull() | F.col("_kept").rlike(r"[^\x20\x09-\x0D]"))
+    some = F.filter(F.array(kept), lambda x: F.col("_gone").isNull() | x.rlike(r"[^\x20\x09-\x0D]"))
+    out = joined.withColumn("_kept", F.explode(some))
     return out.select(
-        *[F.col("_kept").alias("text") if name == "text" else F.col(f"_own.`{name}`") for name in docs.columns],
-        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        *[F.col("_kept" if name == "text" else to).alias(name) for name, to in own.items()],
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
     )
