@@ -25,6 +25,7 @@ MOST_REPEATED = 50  # per cent of a text's words
 # Rates with the least spread that counts as one, so that a group of equal values rejects no near neighbour.
 RATES = {"symbols": 0.05, "repeats": 0.125, "dup_lines": 0.1, "word_length": 0.5}
 REACH = 4.0  # spreads between quartiles that a rate may lie outside them
+BROADCAST_GROUPS = 100_000  # thresholds of up to so many groups (about 10 MB) are sent to every task
 ACCURACY = 1000  # of the sketches: ranks are off by at most rows / ACCURACY
 
 
@@ -112,13 +113,18 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return measured.where(~base_failed()).groupBy("lang", "source").agg(*quartiles).select("lang", "source", *limits)
 
 
-def judged(measured: DataFrame) -> DataFrame:
+def judged(measured: DataFrame, folder: str) -> DataFrame:
     """Add base_failed and kept to measured documents.
 
-    ``measured`` is read twice, so it should be a stored table. Columns of the
-    documents keep their names and order.
+    ``measured`` is read twice, so it should be a stored table; thresholds are
+    stored in the new ``folder``. Their groups are counted: up to a bound they
+    are broadcast, so that texts stay where they are, and beyond it joined by a
+    shuffle. Columns of the documents keep their names and order.
     """
-    limits = thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"}).write.parquet(folder)
+    limits = measured.sparkSession.read.parquet(folder)
+    if limits.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
     joined = measured.join(
         limits,
         measured["lang"].eqNullSafe(limits["_lang"]) & measured["source"].eqNullSafe(limits["_source"]),
@@ -142,8 +148,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_work_folder(spark, "quality")
-    with_measures(docs.select("doc_id", "lang", "source", "text")).drop("text").write.parquet(folder)
-    return judged(spark.read.parquet(folder)).drop("lang", "source")
+    with_measures(docs.select("doc_id", "lang", "source", "text")).drop("text").write.parquet(f"{folder}/measured")
+    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/thresholds").drop("lang", "source")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "quality")
     own = docs.select(*[F.col(f"`{name}`").alias(f"doc_{k}") for k, name in enumerate(names)])
     place = {name: f"doc_{names.index(name)}" for name in ("text", "lang", "source")}
-    with_measures(own.withColumns({name: F.col(at) for name, at in place.items()})).drop("text").write.parquet(folder)
-    return judged(spark.read.parquet(folder)).where("kept").select(
+    with_measures(own.withColumns({name: F.col(at) for name, at in place.items()})).drop("text").write.parquet(f"{folder}/measured")
+    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/thresholds").where("kept").select(
         *[F.col(f"doc_{k}").alias(name) for k, name in enumerate(names)]
     )
