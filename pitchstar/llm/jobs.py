@@ -53,10 +53,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ","
         )
 
-    counts = [F.size(F.filter("spans", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in basic]
+    def count(kind):
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     digest = F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(*basic))), 256)
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, basic), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def packed_sequences(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
