@@ -80,7 +80,8 @@ def team_fixtures(events: DataFrame, competitions: DataFrame, teams: DataFrame,
     """Every match of one club name, as home or away, with opponent and role."""
     wide = wide_matches(events, competitions, teams)
     if name is None:
-        name = most_listed_team_name(wide).first()["name"]
+        most = most_listed_team_name(wide).first()
+        name = most and most["name"]  # None for an empty table, which has no fixtures
     sides = wide.select(
         "event_id",
         "start_time",

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from pitchstar.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def team_edges(events: DataFrame) -> DataFrame:
     """Distinct undirected team pairs of the facts, in both directions; self-pairs dropped."""
@@ -40,7 +38,7 @@ def team_nodes(events: DataFrame) -> DataFrame:
     return events.select(F.explode(F.array("home_id", "away_id")).alias("node")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of its component.
 
     ``edges`` must hold both directions of every undirected edge.
@@ -53,7 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .select("node", F.least("node", F.coalesce("_m", "node")).alias("label"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         # Propagate: smallest label among the node and its neighbours.
         via = (
             edges.join(labels.withColumnRenamed("node", "dst"), "dst")
@@ -79,7 +77,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def team_components(events: DataFrame) -> DataFrame:

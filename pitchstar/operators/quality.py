@@ -73,7 +73,7 @@ def replayed_matches(events: DataFrame) -> DataFrame:
         F.min("event_id").alias("first_event_id"),
         F.sort_array(F.collect_list("event_id")).alias("_ids"),
     )
-    return g.where(F.col("n") > 1).select(*key, "n", "first_event_id", F.slice("_ids", 2, 1 << 30).alias("extra_ids"))
+    return g.where(F.col("n") > 1).select(*key, "n", "first_event_id", F.slice("_ids", F.lit(2), F.size("_ids")).alias("extra_ids"))
 
 
 def team_double_booking(events: DataFrame) -> DataFrame:

@@ -57,14 +57,12 @@ def grow_dimensions(star: Star, valid: DataFrame) -> None:
         (team_keys(valid), "teams", "team_id"),
     ]:
         stored = star.competitions() if name == "competitions" else star.teams()
-        # Materialised once: counted here, then numbered and appended to the
-        # table it was computed from without reading that table again.
+        # Materialised once, then numbered and appended to the table it was
+        # computed from without reading that table again.
         fresh = unseen(keys, stored, ["name", "country"]).checkpoint(eager=True)
-        rows = fresh.count()
-        # Most increments bring no new key, and those that do bring few.
-        if rows == 0:
+        if fresh.isEmpty():  # as in most increments
             continue
-        star.append(name, dimension(fresh, id_col, next_id_after(stored, id_col), rows=rows))
+        star.append(name, dimension(fresh, id_col, next_id_after(stored, id_col)))
 
 
 def grow_times(star: Star, valid: DataFrame) -> None:
@@ -108,9 +106,7 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     # Numbered in a total order of the fact columns (ties are identical rows), so a
     # rewrite of the batch gives every row the same id again.
     order = ["start_time", "competition_id", "home_id", "away_id"]
-    # Keying only drops rows, so the valid rows (read from the checkpoint)
-    # bound the facts' count.
-    numbered = dense_index(facts, "event_id", start, order=order, rows=valid.count())
+    numbered = dense_index(facts, "event_id", start, order=order)
     star.write_batch(
         "events",
         numbered.select("event_id", "start_time", "home_id", "away_id", "competition_id", F.lit(batch_id).cast("long").alias("batch_id")),

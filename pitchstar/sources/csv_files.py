@@ -27,8 +27,9 @@ CSV_OPTIONS = {
 }
 STAGING_DDL = ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS)
 
-# A quoted CSV field: a quote, then non-quotes or doubled quotes, then a quote.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted run of a CSV field. A doubled quote ends one run and starts the next, so no
+# length of field makes the pattern recurse.
+QUOTED_FIELD = r'"[^"]*"'
 
 
 def distinct_deliveries(match_files: DataFrame) -> DataFrame:

@@ -131,9 +131,10 @@ def blocks(pages: DataFrame, keep_rejected: bool = False) -> DataFrame:
         .withColumn("heading", decode_entities(inner_text(F.col("block"), FIRST_LINK)))
         .withColumn("country", piece(F.col("heading"), ": ", 0))
         .withColumn("competition", piece(F.col("heading"), ": ", 1))
-        .withColumn("rows", F.slice(F.regexp_extract_all(F.col("block"), F.lit(ROW), 0), 2, 1 << 30))
+        .withColumn("_trs", F.regexp_extract_all(F.col("block"), F.lit(ROW), 0))
+        .withColumn("rows", F.slice("_trs", F.lit(2), F.size("_trs")))
         .withColumn("day_prefix", F.date_format(F.col("page_date"), "d,M,yyyy,"))
-        .drop("block_pos", "block")
+        .drop("block_pos", "block", "_trs")
     )
 
 

@@ -223,3 +223,22 @@ def test_correction_upsert_keeps_only_the_latest_of_many_deliveries(spark, tmp_p
     assert star.teams().count() == 7
     ids = {(r["home"], r["home_id"]) for r in got.collect()}
     assert ids == {("Alpha", teams["Alpha"]), ("Nu", teams["Nu"])}
+
+
+def test_very_long_quoted_fields_are_parsed_or_reported(spark):
+    from pitchstar.sources import csv_files
+
+    # Made-up lines: a long quoted name, one of doubled quotes, and one that never closes.
+    names = ['"' + "x" * 200_000 + '"', '"' + '""' * 100_000 + '"', '"' + "y" * 200_000]
+    rows = [("f.csv", 1, "a,b,c,d,e,f")] + [("f.csv", k, f"Land,Cup,12:00,{name},Away,20200101") for k, name in enumerate(names, 2)]
+    files = spark.createDataFrame(rows, "file_name string, line_no int, line string").selectExpr("*", "timestamp_ntz '2020-01-02' AS arrived_at")
+    assert sorted(len(r["home"]) for r in csv_files.staged_rows(files).collect() if r["away"] == "Away") == [100_000, 200_000]
+
+
+def test_fixtures_of_an_empty_star(spark, data_dir):
+    from pitchstar.operators import analytics
+    from pitchstar.sources import warehouse
+
+    folder = f"{data_dir}/odd"
+    star = [warehouse.matches(spark, folder).limit(0), warehouse.competitions(spark, folder), warehouse.teams(spark, folder)]
+    assert analytics.team_fixtures(*star, None).count() == 0

@@ -83,36 +83,23 @@ def test_surrogate_keys_equal_a_global_ranking(spark, data_dir):
     assert sorted(got) == [(100 + i, c, n) for i, (c, n) in enumerate(names)]
 
 
-def test_one_task_numbering_equals_partition_offsets(spark, data_dir):
-    from pitchstar.operators.keys import dense_index
-
-    folder = f"{data_dir}/odd"
-    facts = _valid_staged(spark, folder).repartition(5)
-    order = ["start_time", "competition", "country", "home", "away"]
-    start = spark.createDataFrame([(7,)], "next_id long")
-    n = facts.count()
-    small = {(r["event_id"], *[r[c] for c in order]) for r in dense_index(facts, "event_id", start, order, rows=n).collect()}
-    large = {(r["event_id"], *[r[c] for c in order]) for r in dense_index(facts, "event_id", start, order).collect()}
-    assert small == large
-    assert sorted(i for i, *_ in small) == list(range(7, 7 + n))
-
-
-def test_numbering_above_the_bound_spreads_over_tasks(spark, data_dir, monkeypatch):
+def test_numbering_is_dense_ordered_and_spread_over_tasks(spark, data_dir):
     import contextlib
     import io
 
-    from pitchstar.operators import keys
+    from pitchstar.operators.keys import dense_index
 
-    monkeypatch.setattr(keys, "ONE_TASK_ROWS", 3)
     facts = _valid_staged(spark, f"{data_dir}/odd").repartition(5)
     order = ["start_time", "competition", "country", "home", "away"]
-    n = facts.count()
-    numbered = keys.dense_index(facts, "event_id", 0, order, rows=n)
+    start = spark.createDataFrame([(7,)], "next_id long")
+    numbered = dense_index(facts, "event_id", start, order)
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         numbered.explain()
     assert "Window" not in plan.getvalue()
-    assert sorted(r["event_id"] for r in numbered.collect()) == list(range(n))
+    rows = sorted((r["event_id"], *[r[c] for c in order]) for r in numbered.collect())
+    assert [r[0] for r in rows] == list(range(7, 7 + len(rows)))
+    assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
 
 
 def test_events_fact_uses_smallest_stored_ids(spark, data_dir):
