@@ -151,16 +151,19 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         cores = rows.groupBy("core").agg(
             F.count(F.lit(1)).alias("n"), (F.min("whole_a") != F.max("whole_a")).alias("differ")
         )
-        shared = stored(rows.join(cores.where("n > 1").select("core", "differ"), "core"), f"shared-{turn}")
+        # Counts are stored before they are joined: Spark can then split a common key's rows over many tasks.
+        cores = stored(cores.where("n > 1").select("core", "differ"), f"cores-{turn}")
+        shared = stored(rows.join(cores, "core"), f"shared-{turn}")
         wholes = shared.groupBy("whole_a", "whole_b").agg(
             F.count(F.lit(1)).alias("n"), *[F.first(x).alias(x) for x in ("doc", "text_key", "anchor", "low", "high", "differ")]
         )
+        wholes = stored(wholes, f"wholes-{turn}")
         twice = wholes.where("n > 1").select("whole_a", "whole_b")
         found.append(
             stored(shared.join(twice, ["whole_a", "whole_b"]).select("doc", "text_key", "low", "high"), f"found-{turn}")
         )
         if size > 1:
-            pieces = stored(wholes.where("differ").select("doc", "text_key", "anchor", "low", "high"), f"pieces-{turn}")
+            pieces = wholes.where("differ").select("doc", "text_key", "anchor", "low", "high")
     out = found[0].unionByName(found[1]).unionByName(found[2])
     return out.select("doc", "text_key", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
 
