@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the tables.
 
 The folder holds ``match_files``, ``result_pages``, ``wh_competitions``,
-``wh_teams`` and ``wh_matches`` as Parquet. Every job reads whole tables and
+``wh_teams``, ``wh_matches``, ``tv_log`` and ``name_labels`` as Parquet. Every job reads whole tables and
 returns a DataFrame; jobs that build or change a star write it to a new
 folder under the session's checkpoint folder and return what they stored.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.kickoff import parse_kickoff, valid_rows, with_validation
-from pitchstar.operators import aliases, analytics, estimates, graph, page_reports, quality, star
+from pitchstar.operators import aliases, analytics, broadcasts, estimates, graph, page_reports, quality, repair, star
 from pitchstar.plans import deliveries, loads
 from pitchstar.schemas import STAGING_COLUMNS
 from pitchstar.session import new_work_folder
@@ -386,3 +386,23 @@ def load_equivalence_check(spark: SparkSession, folder: str, cutoff: str = "2018
 
 def file_correction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.file_correction_upsert(spark, _files(spark, folder), new_work_folder(spark, "corrections"))
+
+
+def daily_refresh(spark: SparkSession, folder: str, start: str = "2021-10-01", as_of: str | None = None) -> DataFrame:
+    s = Star(spark, new_work_folder(spark, "daily"), folder)
+    s.create()
+    return loads.daily_refresh(s, _pages(spark, folder), start, as_of)
+
+
+def star_repair(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, new_work_folder(spark, "repair"))
+    s.create()
+    return repair.repair(*_stored(spark, folder), s)
+
+
+# Broadcast logs.
+
+
+def tv_log_matches(spark: SparkSession, folder: str) -> DataFrame:
+    log, labels = (warehouse.read_table(spark, folder, name) for name in ("tv_log", "name_labels"))
+    return broadcasts.live_matches(log, labels, warehouse.teams(spark, folder), warehouse.matches(spark, folder))

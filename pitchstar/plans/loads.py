@@ -6,9 +6,8 @@ built to be safe to repeat with one writer:
 1. new competitions and teams are found with an anti-join against the stored
    dimension and appended, so a second run appends nothing;
 2. the dimensions are read again from storage and the batch's valid rows are
-   looked up (smallest id per natural key) and numbered above every fact id
-   of *other* batches, read from the small ``id_marks`` table rather than
-   from the facts;
+   looked up (smallest id per natural key) and numbered from the batch's own
+   first id, which the small ``id_marks`` table keeps for replays;
 3. the facts are written into their own ``batch_id`` partition with dynamic
    partition overwrite, so rewriting the batch replaces only itself, and the
    batch's id mark is written beside them;
@@ -31,11 +30,11 @@ from pitchstar.operators.star import (
     keyed_facts,
     team_keys,
 )
-from pitchstar.functions.calendar import calendar_parts
+from pitchstar.functions.calendar import calendar_parts, date_spine_between
 from pitchstar.schemas import STAGING_COLUMNS
 from pitchstar.session import checkpoint_root
 from pitchstar.sources import csv_files, pages
-from pitchstar.sources.warehouse import Star
+from pitchstar.sources.warehouse import Star, current_build, new_build, publish
 
 
 def unseen(keys: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
@@ -89,17 +88,21 @@ def _ntz_literal(value) -> Column:
 def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     """Apply staged rows as batch ``batch_id``; returns the batch's facts with names.
 
-    Safe to repeat with the same ``batch_id``: the second run appends no
-    dimension or time row and rewrites the batch's facts with the same ids.
+    ``staged`` is read several times, so it should be stored: the staging
+    table, or checkpointed rows. Its columns ``file_name`` and ``line_no``, if
+    any, are kept for quarantined rows.
+
+    Safe to repeat with the same ``batch_id``, also after later batches: the
+    second run appends no dimension or time row and rewrites the batch's facts
+    with the same ids.
     """
-    checked = with_validation(staged.select(*STAGING_COLUMNS))
-    checked = checked.checkpoint(eager=True)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    checked = with_validation(staged)
+    valid = checked.where(F.col("reason").isNull()).select("start_time", *STAGING_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).drop("start_time")
     star.write_batch("quarantine", bad.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     grow_dimensions(star, valid)
-    start = star.next_event_id(batch_id)
+    start = star.first_event_id(batch_id, valid.count())
     facts = keyed_facts(valid, star.competitions(), star.teams()).select(
         "start_time", "home_id", "away_id", "competition_id"
     )
@@ -117,35 +120,59 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     return star.named_events(star.batches().where(F.col("batch_id") == batch_id).drop("batch_id"))
 
 
-def stage_csv(star: Star, match_files: DataFrame) -> DataFrame:
-    """Write the current content of every daily file to staging; returns the malformed lines.
+def stage_csv(star: Star, lines: DataFrame) -> DataFrame:
+    """Write the records among ``lines`` to emptied staging; returns the malformed lines with a reason.
 
-    The current record lines are chosen once and checkpointed, so the raw
-    lines are scanned and shuffled once for both staging and the report.
+    The record lines are checkpointed, so the raw lines are scanned and
+    shuffled once for both staging and the report.
     """
     checkpoint_root(star.spark)
-    star.spark.createDataFrame([], star.staging().schema).write.mode("overwrite").parquet(star.path("staging"))
-    records = csv_files.record_lines(csv_files.current_lines(match_files)).checkpoint(eager=True)
-    star.append("staging", csv_files.parse_records(records).select(*STAGING_COLUMNS))
-    return csv_files.malformed_of(records)
+    truncate_staging(star)
+    records = csv_files.record_lines(lines).checkpoint(eager=True)
+    star.append("staging", csv_files.parse_records(records))
+    return csv_files.with_malformed_reason(csv_files.malformed_of(records))
 
 
-def historical_load(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:
-    """Create an empty star under ``root`` and load every daily CSV file into it as batch 0.
+def load_lines(star: Star, lines: DataFrame) -> DataFrame:
+    """Load the chosen lines of daily CSV files into an empty star as batch 0; returns the named facts.
 
     Malformed lines are written to ``malformed``, invalid records to
-    ``quarantine``. Returns the loaded facts with their names.
+    ``quarantine``, both with their file, line number and reason.
     """
+    stage_csv(star, lines).write.mode("overwrite").parquet(star.path("malformed"))
+    return apply_batch(star, star.staged_rows(), 0)
+
+
+def historical_load(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:
+    """Create an empty star under ``root`` and load the current content of every daily CSV file."""
+    star = Star(spark, root)
+    star.create()
+    return load_lines(star, csv_files.current_lines(match_files))
+
+
+def csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Create an empty star under ``root`` and load every CSV file below ``folder``, at any depth."""
     star = Star(spark, root)
     star.create()
-    malformed = stage_csv(star, match_files)
-    malformed.write.mode("overwrite").parquet(star.path("malformed"))
-    return apply_batch(star, star.staging(), 0)
+    return load_lines(star, csv_files.lines_of_folder(spark, folder))
+
+
+def rebuild_star(spark: SparkSession, match_files: DataFrame, location: str) -> DataFrame:
+    """Replace the star at ``location``, if any, by one built anew from the CSV history.
+
+    The new tables are filled beside the old ones and take their place in one
+    step, so readers never see a half-built star. The old tables are no longer
+    part of the star; their files stay until the owner of the folder removes them.
+    """
+    star = new_build(spark, location)
+    load_lines(star, csv_files.current_lines(match_files))
+    publish(star, location)
+    return current_build(spark, location).named_events()
 
 
 def truncate_staging(star: Star) -> DataFrame:
     """Remove every staged row, keeping the table and its six-column schema."""
-    empty = star.spark.createDataFrame([], star.staging().schema)
+    empty = star.spark.createDataFrame([], star.staged_rows().schema)
     empty.write.mode("overwrite").parquet(star.path("staging"))
     return star.staging()
 
@@ -182,6 +209,61 @@ def page_ingest(star: Star, result_pages: DataFrame, first: str, last: str) -> d
     }
 
 
+def page_folder_ingest(star: Star, folder: str) -> DataFrame:
+    """Empty staging, then append the matches of the HTML files below ``folder``; returns staging.
+
+    ``reports/rejections`` lists the files that were not extracted, with the
+    reason: markup too broken, or no date in the file's name (``no_date``).
+    """
+    truncate_staging(star)
+    saved = pages.pages_of_folder(star.spark, folder)
+    dated = saved.where(F.col("page_date").isNotNull())
+    star.append("staging", pages.extract_from(dated).select(*STAGING_COLUMNS))
+    undated = saved.where(F.col("page_date").isNull()).select(
+        "url", "page_date", "fetched_at", F.lit("no_date").alias("reason")
+    )
+    pages.rejected_pages(dated).unionByName(undated).write.parquet(star.path("reports/rejections"))
+    return star.staging()
+
+
+def daily_refresh(star: Star, result_pages: DataFrame, start: str = "2021-10-01", as_of: str | None = None) -> DataFrame:
+    """Append the page matches from ``start`` to the day before ``as_of`` (today) that the star lacks.
+
+    A match listed n times in the pages and stored m times gives n - m new
+    facts, so running again, or on a fuller refetch, adds only what is
+    missing. Returns the appended facts with their names. Invalid rows go to
+    ``quarantine``; ``reports/days_without_page`` lists the days of the range
+    that have no usable page.
+    """
+    checkpoint_root(star.spark)
+    batch_id = star.next_batch_id()
+    first = F.to_date(F.lit(start))
+    last = F.date_sub(F.to_date(F.lit(as_of)) if as_of else F.current_date(), 1)
+    in_range = pages.page_scan(result_pages).where(F.col("page_date").between(first, last))
+    staged = with_validation(pages.extract_from(in_range).select(*STAGING_COLUMNS)).checkpoint(eager=True)
+
+    # One row per match, written as its first spelling of date and time, with how often it is listed.
+    key = ["start_time", "competition", "country", "home", "away"]
+    listed = staged.where(F.col("reason").isNull()).groupBy(*key).agg(
+        F.min("time").alias("time"), F.min("date").alias("date"), F.count(F.lit(1)).alias("_listed")
+    )
+    # Facts of an unfinished earlier try carry this batch's id and are written anew.
+    facts = star.events(before=batch_id).join(listed.select("start_time").distinct(), "start_time", "left_semi")
+    stored = natural_multiset(star.named_events(facts))
+    lacking = listed.join(stored, key, "left").withColumn("_lacking", F.col("_listed") - F.coalesce("n", F.lit(0)))
+    missing = lacking.where("_lacking > 0").select(
+        *STAGING_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_lacking").cast("int"))).alias("_copy")
+    )
+    invalid = staged.where(F.col("reason").isNotNull())
+    batch = missing.select(*STAGING_COLUMNS).unionByName(invalid.select(*STAGING_COLUMNS)).checkpoint(eager=True)
+
+    days = date_spine_between(star.spark.range(1).select(first.alias("lo"), last.alias("hi")), "lo", "hi", "page_date")
+    covered = pages.usable(result_pages).select("page_date").distinct()
+    uncovered = days.join(covered, "page_date", "left_anti")
+    uncovered.write.mode("overwrite").parquet(star.path("reports/days_without_page"))
+    return apply_batch(star, batch, batch_id)
+
+
 def incremental_load(spark: SparkSession, snapshot: str, result_pages: DataFrame, root: str, batch_id: int = 1) -> DataFrame:
     """Apply the matches of all pages to a stored snapshot; writes only under ``root``."""
     star = Star(spark, root, snapshot)
@@ -253,7 +335,7 @@ def load_equivalence_check(spark: SparkSession, match_files: DataFrame, root: st
     late = match_files.where(~(day < cut) | day.isNull())
     historical_load(spark, early, f"{root}/a")
     star_a = Star(spark, f"{root}/a")
-    apply_batch(star_a, csv_files.staged_rows(late), 1)
+    apply_batch(star_a, csv_files.staged_rows(late).checkpoint(eager=True), 1)
     a = natural_multiset(star_a.named_events()).withColumnRenamed("n", "n_a")
     b = natural_multiset(historical_load(spark, match_files, f"{root}/b")).withColumnRenamed("n", "n_b")
     key = ["start_time", "competition", "country", "home", "away"]

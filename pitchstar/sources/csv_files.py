@@ -10,10 +10,11 @@ names are never looked at.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchstar.schemas import STAGING_COLUMNS
+from pitchstar.session import checkpoint_root
 
 # Parser options: comma separator, double-quote quoting with doubled quotes as
 # escapes, empty fields (quoted or not) read as NULL, nothing trimmed.
@@ -54,6 +55,33 @@ def current_lines(match_files: DataFrame) -> DataFrame:
     )
 
 
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of text files: (file_name, line_no, line) of a frame read by the text source.
+
+    Spark may cut a large file into blocks. The lines of a block follow each
+    other in one task, so a line's number is its place in the block plus the
+    lines of the file's earlier blocks; only the per-block counts are summed.
+    """
+    lines = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+    ).checkpoint(eager=True)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    return lines.join(blocks, ["file_name", "_block"]).select("file_name", number.cast("int").alias("line_no"), "line")
+
+
+def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of every file below ``folder``, at any depth; lines end at line feeds only."""
+    checkpoint_root(spark)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return numbered_lines(reader.text(folder))
+
+
 def field_count(line: Column) -> Column:
     """Number of CSV fields of a line, counting quoted commas as text; NULL if a quote never closes."""
     unquoted = F.regexp_replace(line, QUOTED_FIELD, "Q")
@@ -92,6 +120,13 @@ def malformed_of(records: DataFrame) -> DataFrame:
     )
 
 
+def with_malformed_reason(malformed: DataFrame) -> DataFrame:
+    """Add why a line is no record: ``unclosed_quote`` or ``field_count``."""
+    return malformed.withColumn(
+        "reason", F.when(F.col("n_fields").isNull(), F.lit("unclosed_quote")).otherwise(F.lit("field_count"))
+    )
+
+
 def malformed_lines(match_files: DataFrame) -> DataFrame:
     """Record lines of the current files that do not hold exactly six fields."""
     return malformed_of(record_lines(current_lines(match_files)))

@@ -13,11 +13,13 @@ batched through Arrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from pitchstar.functions.kickoff import parse_date
+
 COMMENT = r"(?s)<!--.*?-->"
 BLOCK = r"(?s)<tbody\b.*?</tbody>"
 ROW = r"(?s)<tr\b.*?</tr>"
@@ -67,6 +69,24 @@ FROM ok JOIN latest ON ok.url = latest.url AND ok.fetched_at = latest.fetched_at
 """
 
 
+def pages_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved HTML files below ``folder`` as usable fetches: one page per file, its path as url.
+
+    ``page_date`` is the last yyyy-MM-dd or yyyyMMdd in the file's name, NULL if there is none.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    digits = F.regexp_replace(
+        F.regexp_extract("_metadata.file_name", r"^.*(?<![0-9])([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})(?![0-9])", 1), "-", ""
+    )
+    return files.select(
+        parse_date(digits).alias("page_date"),
+        F.col("_metadata.file_path").alias("url"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("html"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    )
+
+
 def strip_comments(html: Column) -> Column:
     return F.regexp_replace(html, COMMENT, "")
 

@@ -14,16 +14,19 @@ Layout of a written star (all Parquet, fixed schemas):
   its own facts;
 - ``quarantine``: rejected staged rows with a reason, partitioned by
   ``batch_id``;
-- ``staging``: the six-column landing table;
-- ``id_marks``: per fact batch the id above its largest, so an increment
-  finds its first id without scanning the fact table.
+- ``staging``: the six-column landing table, with each row's file and line where known;
+- ``id_marks``: per fact batch its first id and the id above its largest, so an
+  increment finds its first id without scanning the fact table, and a replayed
+  batch keeps the ids it was given.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from pitchstar.schemas import COMPETITIONS, EVENTS, STAGING, TEAMS, TIMES
 
@@ -32,13 +35,16 @@ TEAMS_TABLE = "wh_teams"
 MATCHES_TABLE = "wh_matches"
 
 EVENTS_STORED = StructType(EVENTS.fields + [StructField("batch_id", LongType(), False)])
-# One row per written fact batch: the id just above the batch's largest id.
+# One row per written fact batch: its first id and the id just above its largest.
 # Batch -1 stands for the read-only snapshot the star is built on.
-ID_MARKS = StructType([StructField("next_id", LongType(), False), StructField("batch_id", LongType(), False)])
+ID_MARKS = StructType([StructField(c, LongType(), False) for c in ("first_id", "next_id", "batch_id")])
 SNAPSHOT_BATCH = -1
 
+# Where a staged row came from; NULL for rows that no file delivered.
+ORIGIN = [StructField("file_name", StringType(), True), StructField("line_no", IntegerType(), True)]
+STAGED = StructType(STAGING.fields + ORIGIN)
 QUARANTINE = StructType(
-    STAGING.fields + [StructField("reason", StringType(), False), StructField("batch_id", LongType(), False)]
+    STAGED.fields + [StructField("reason", StringType(), False), StructField("batch_id", LongType(), False)]
 )
 
 
@@ -90,7 +96,7 @@ class Star:
         which keeps existing tables (a restarted stream reuses its star).
         """
         mode = "ignore" if if_missing else "errorifexists"
-        self.spark.createDataFrame([], STAGING).write.mode(mode).parquet(self.path("staging"))
+        self.spark.createDataFrame([], STAGED).write.mode(mode).parquet(self.path("staging"))
         for name, schema in [("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES)]:
             self.spark.createDataFrame([], schema).write.mode(mode).parquet(self.path(name))
         self.spark.createDataFrame([], EVENTS_STORED).write.mode(mode).partitionBy("batch_id").parquet(
@@ -102,7 +108,8 @@ class Star:
         marks = self.spark.createDataFrame([], ID_MARKS)
         if self.snapshot:
             marks = matches(self.spark, self.snapshot).agg(
-                F.coalesce(F.max("event_id") + 1, F.lit(0)).cast("long").alias("next_id")
+                F.lit(0).cast("long").alias("first_id"),
+                F.coalesce(F.max("event_id") + 1, F.lit(0)).cast("long").alias("next_id"),
             ).withColumn("batch_id", F.lit(SNAPSHOT_BATCH).cast("long"))
         marks.write.mode(mode).partitionBy("batch_id").parquet(self.path("id_marks"))
 
@@ -118,29 +125,44 @@ class Star:
         """Written facts with their batch_id."""
         return self._read("events", EVENTS_STORED)
 
-    def events(self) -> DataFrame:
-        own = self.batches().drop("batch_id")
+    def events(self, before: int | None = None) -> DataFrame:
+        """All facts, or only the snapshot's and those of batches below ``before``."""
+        own = self.batches()
+        own = (own if before is None else own.where(F.col("batch_id") < before)).drop("batch_id")
         return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
 
-    def next_event_id(self, batch_id: int) -> int:
-        """The first id a (re)write of ``batch_id`` may use.
+    def first_event_id(self, batch_id: int, n_facts: int) -> int:
+        """The first id of ``batch_id``: the one it was given before, else the one above all stored ids.
 
-        Read from the small ``id_marks`` table of the other batches and the
-        snapshot, not from the facts. A batch whose write failed must be
-        applied again (as a stream does) before a later batch is applied.
+        Read from the small ``id_marks`` table, not from the facts. A replay
+        that holds more facts than fit below the next batch's ids is refused.
+        A batch whose write failed must be applied again (as a stream does)
+        before a later batch is applied.
         """
-        marks = self._read("id_marks", ID_MARKS).where(F.col("batch_id") != batch_id)
-        return int(marks.agg(F.coalesce(F.max("next_id"), F.lit(0))).first()[0])
+        marks = self._read("id_marks", ID_MARKS)
+        given = marks.where(F.col("batch_id") == batch_id).first()
+        if given is None:
+            return int(marks.agg(F.coalesce(F.max("next_id"), F.lit(0))).first()[0])
+        others = marks.where((F.col("batch_id") != batch_id) & (F.col("next_id") > F.col("first_id")))
+        above = others.where(F.col("first_id") >= given["first_id"]).agg(F.min("first_id")).first()[0]
+        if above is not None and given["first_id"] + n_facts > above:
+            raise ValueError(f"batch {batch_id} has grown to {n_facts} facts and no longer fits below id {above}")
+        return given["first_id"]
 
     def mark_batch(self, batch_id: int, start: int) -> None:
-        """Record the id above ``batch_id``'s facts (``start`` when the batch is empty)."""
+        """Record the first id of ``batch_id`` and the id above its facts (``start`` when the batch is empty)."""
         written = self.batches().where(F.col("batch_id") == batch_id).agg(F.max("event_id").alias("_max"))
         mark = written.select(
+            F.lit(start).cast("long").alias("first_id"),
             F.greatest(F.coalesce(F.col("_max") + 1, F.lit(0)), F.lit(start)).cast("long").alias("next_id"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         self.write_batch("id_marks", mark)
 
+    def next_batch_id(self) -> int:
+        """The batch id above all finished ones."""
+        return int(self._read("id_marks", ID_MARKS).agg(F.coalesce(F.max("batch_id"), F.lit(SNAPSHOT_BATCH))).first()[0]) + 1
+
     def times(self) -> DataFrame:
         from pitchstar.operators.analytics import times_dim
 
@@ -150,6 +172,10 @@ class Star:
     def staging(self) -> DataFrame:
         return self._read("staging", STAGING)
 
+    def staged_rows(self) -> DataFrame:
+        """The staging table with the file and line of each row."""
+        return self._read("staging", STAGED)
+
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE)
 
@@ -177,3 +203,27 @@ class Star:
         h = t.select(F.col("team_id").alias("home_id"), F.col("name").alias("home"))
         a = t.select(F.col("team_id").alias("away_id"), F.col("name").alias("away"))
         return ev.join(c, "competition_id").join(h, "home_id").join(a, "away_id").select(*NAMED_EVENT_COLUMNS)
+
+
+BUILDS = StructType([StructField("number", LongType(), False), StructField("folder", StringType(), False)])
+
+
+def new_build(spark: SparkSession, location: str) -> Star:
+    """An empty star in a new folder below ``location``; readers don't see it before :func:`publish`."""
+    star = Star(spark, f"{location.rstrip('/')}/build-{uuid.uuid4().hex[:12]}")
+    star.create()
+    return star
+
+
+def publish(star: Star, location: str) -> None:
+    """Make ``star`` the one that :func:`current_build` finds at ``location``."""
+    path = f"{location.rstrip('/')}/builds"
+    star.spark.createDataFrame([], BUILDS).write.mode("ignore").parquet(path)
+    last = star.spark.read.schema(BUILDS).parquet(path).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    star.spark.createDataFrame([(last + 1, star.root)], BUILDS).write.mode("append").parquet(path)
+
+
+def current_build(spark: SparkSession, location: str) -> Star:
+    """The star published last at ``location``."""
+    builds = spark.read.schema(BUILDS).parquet(f"{location.rstrip('/')}/builds")
+    return Star(spark, builds.agg(F.max_by("folder", "number")).first()[0])

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from pitchstar.schemas import RESULT_PAGES, STAGING, STAGING_COLUMNS
 from pitchstar.session import checkpoint_root
 from pitchstar.sources import pages
-from pitchstar.streaming.files import run_available
+from pitchstar.streaming.files import FILES_PER_BATCH, run_available
 from pitchstar.streaming.ledger import FirstArrivalLedger, create_if_missing, write_batch
 
 BATCH = StructField("batch_id", LongType(), False)
@@ -57,7 +57,7 @@ DAY_STATUS = StructType(
 )
 
 
-def fetch_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def fetch_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming DataFrame of fetches landed under ``landing`` (one folder level below)."""
     return (
         spark.readStream.schema(RESULT_PAGES)
@@ -73,7 +73,7 @@ def _report(df: DataFrame, reason, batch_id: int) -> DataFrame:
 
 
 def run_page_staging(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the matches of each url's first usable fetch to ``root/staging``; returns staging.
 
@@ -111,12 +111,15 @@ def run_page_staging(
 
 
 def fetch_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Failed fetches, ignored refetches and rejected pages recorded by :func:`run_page_staging`."""
-    return spark.read.schema(FETCH_REPORT).parquet(f"{root}/fetch_reports")
+    """Failed fetches, ignored refetches and rejected pages recorded by :func:`run_page_staging`, each once."""
+    stored = spark.read.schema(FETCH_REPORT).parquet(f"{root}/fetch_reports")
+    return stored.dropDuplicates(["url", "fetched_at"]).select(
+        "url", "fetched_at", "page_date", "status_code", "reason"
+    )
 
 
 def run_page_status(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per results day: fetches, usable ones (200 with a body) and the others."""
     path = f"{root}/day_status"
