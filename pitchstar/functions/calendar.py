@@ -44,11 +44,6 @@ def calendar_parts(ts: Column) -> list[Column]:
     ]
 
 
-def with_calendar_parts(df, ts_col: str = "start_time"):
-    """Append the six calendar parts of ``ts_col`` to ``df``."""
-    return df.select(F.col(ts_col), *calendar_parts(F.col(ts_col)))
-
-
 def file_day(file_name: Column) -> Column:
     """The date in a daily file's name: its last run of eight digits, read as yyyyMMdd."""
     from pitchstar.functions.kickoff import parse_date

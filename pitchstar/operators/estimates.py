@@ -53,15 +53,19 @@ def daily_counts(events: DataFrame) -> DataFrame:
     return spine.join(seen, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def volume_anomaly_days(events: DataFrame, threshold: float = 0.5, min_expected: float = 4.0) -> DataFrame:
+def volume_anomaly_days(events: DataFrame, threshold: float = 0.5, chance: float = 0.02) -> DataFrame:
     """Days whose match count is far below what their month and weekday predict.
 
-    The expectation is multiplicative: the median daily count of the day's
-    calendar month (its level, which follows the season and the growth of the
-    listings) times the median ratio of that weekday's counts to their month
-    level over the whole history (weekends are busier). A day is flagged when
-    its count is below ``threshold`` times the expectation, and the expectation
-    is at least ``min_expected`` so that quiet summer days are not noise.
+    The expectation is multiplicative: the level of the day's month times the
+    median ratio of that weekday's counts to their month level over the whole
+    history (weekends are busier). A month's level is its median daily count,
+    or, if larger, the mean level of the same month one year earlier and
+    later, so a month that is thin throughout is found as well.
+
+    A day is flagged when its count is below ``threshold`` times the
+    expectation and so few matches would turn up by chance with a probability
+    of at most ``chance``. Chernoff's bound on the lower tail of a Poisson
+    count gives that probability at every volume.
 
     Every step is a grouped aggregate over the day-sized table, so the cost
     is one pass over the facts plus work proportional to the number of days.
@@ -78,11 +82,20 @@ def volume_anomaly_days(events: DataFrame, threshold: float = 0.5, min_expected:
         .groupBy("weekday")
         .agg(F.percentile_approx(F.col("n") / F.col("level"), 0.5, QUANTILE_ACCURACY).alias("factor"))
     )
-    scored = with_level.join(factor, "weekday", "left").withColumn(
-        "expected", F.col("level") * F.coalesce("factor", F.lit(1.0))
+    beside = level.select(
+        F.explode(F.array(F.add_months("month", 12), F.add_months("month", -12))).alias("month"), F.col("level").alias("_beside")
+    )
+    usual = level.join(beside.groupBy("month").agg(F.avg("_beside").alias("_beside")), "month", "left").select(
+        "month", F.greatest("level", "_beside").alias("usual")
+    )
+    scored = days.join(usual, "month").join(factor, "weekday", "left").withColumn(
+        "expected", F.col("usual") * F.coalesce("factor", F.lit(1.0))
     )
+    # n * ln(n / expected) is 0 for a day without matches.
+    surplus = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("expected"))).otherwise(F.lit(0.0))
+    by_chance = F.exp(F.col("n") - F.col("expected") - surplus)
     return scored.where(
-        (F.col("expected") >= min_expected) & (F.col("n") < F.lit(threshold) * F.col("expected"))
+        (F.col("n") < F.lit(threshold) * F.col("expected")) & (by_chance <= chance)
     ).select(
         "day",
         "weekday",

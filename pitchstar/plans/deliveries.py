@@ -160,7 +160,8 @@ def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: st
     partition ``batch_id = k`` and then, in one append to ``file_versions``,
     makes wave k the current version of its files, which retires their
     earlier facts even when the new delivery has no valid row. Dimension rows
-    and ids never change.
+    and ids never change. The current facts of all files become the star's
+    ``events`` at the end.
 
     Each delivery's wave comes from grouped minima and maxima of
     ``arrived_at`` per file, so a file delivered very many times is neither
@@ -215,5 +216,7 @@ def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: st
             "append"
         ).parquet(star.path("file_versions"))
         grow_times(star, final)
-    current = _current_file_facts(star).select(*EVENTS.names)
-    return star.named_events(current).select(*NAMED_EVENT_COLUMNS)
+    current = _current_file_facts(star).select(*EVENTS.names, F.lit(0).cast("long").alias("batch_id"))
+    star.write_batch("events", current)
+    star.mark_batch(0, 0)
+    return star.named_events().select(*NAMED_EVENT_COLUMNS)

@@ -52,7 +52,7 @@ def page_scan(result_pages: DataFrame) -> DataFrame:
     """
     ok = usable(result_pages).select("url", "page_date", "fetched_at", "html")
     latest = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return ok.join(latest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url"]).select(
+    return ok.join(latest, ["url", "fetched_at"], "left_semi").dropDuplicates(["url", "fetched_at"]).select(
         "url", "page_date", "fetched_at", "html"
     )
 

@@ -108,3 +108,14 @@ def test_day_without_matches_counts_as_zero(spark):
         rows += [(day + dt.timedelta(minutes=j), 100 + j, 200 + j) for j in range(8)]
     out = estimates.volume_anomaly_days(_facts(spark, rows)).collect()
     assert [(r["day"], r["n"]) for r in out] == [(dt.date(2020, 3, 10), 0)]
+
+
+def test_month_that_is_thin_throughout_is_flagged(spark):
+    # Ten matches a day in March 2019 and 2021, two a day in March 2020.
+    rows = []
+    for year, k in ((2019, 10), (2020, 2), (2021, 10)):
+        for d in range(31):
+            day = dt.datetime(year, 3, 1, 12, 0) + dt.timedelta(days=d)
+            rows += [(day + dt.timedelta(minutes=j), 100 + j, 200 + j) for j in range(k)]
+    out = estimates.volume_anomaly_days(_facts(spark, rows)).collect()
+    assert {r["day"] for r in out} == {dt.date(2020, 3, 1) + dt.timedelta(days=d) for d in range(31)}
