@@ -77,26 +77,33 @@ def most_listed_team_name(wide: DataFrame) -> DataFrame:
 
 
 def team_fixtures(events: DataFrame, competitions: DataFrame, teams: DataFrame, name: str | None) -> DataFrame:
-    """Every match of one club name, as home or away, with opponent and role."""
-    wide = wide_matches(events, competitions, teams)
+    """Every match of one club name, as home or away, with opponent and role.
+
+    The club's ids select the facts before competition and opponent are joined.
+    Without a ``name`` the one in most matches is taken.
+    """
     if name is None:
-        most = most_listed_team_name(wide).first()
+        most = most_listed_team_name(wide_matches(events, competitions, teams)).first()
         name = most and most["name"]  # None for an empty table, which has no fixtures
-    sides = wide.select(
+    sides = events.select(
         "event_id",
         "start_time",
-        "competition",
-        "country",
-        F.explode(
+        "competition_id",
+        F.inline(
             F.array(
-                F.struct(F.lit("home").alias("role"), F.col("home").alias("me"), F.col("away").alias("opponent")),
-                F.struct(F.lit("away").alias("role"), F.col("away").alias("me"), F.col("home").alias("opponent")),
+                F.struct(F.lit("home").alias("role"), F.col("home_id").alias("team_id"), F.col("away_id").alias("_opponent")),
+                F.struct(F.lit("away").alias("role"), F.col("away_id").alias("team_id"), F.col("home_id").alias("_opponent")),
             )
-        ).alias("s"),
+        ),
     )
+    own = teams.where(F.col("name") == F.lit(name)).select("team_id")
+    opponents = teams.select(F.col("team_id").alias("_opponent"), F.col("name").alias("opponent"))
+    comps = competitions.select("competition_id", F.col("name").alias("competition"), "country")
     return (
-        sides.where(F.col("s.me") == F.lit(name))
-        .select("event_id", "start_time", "competition", "country", "s.role", "s.opponent")
+        sides.join(own, "team_id")
+        .join(comps, "competition_id")
+        .join(opponents, "_opponent")
+        .select("event_id", "start_time", "competition", "country", "role", "opponent")
         .orderBy("start_time")
     )
 

@@ -64,16 +64,20 @@ def self_matches(events: DataFrame) -> DataFrame:
 def replayed_matches(events: DataFrame) -> DataFrame:
     """Matches stored under more than one event id, with the first id and the extra ones.
 
-    ``collect_list`` gathers the ids of one match only; a match repeated in
-    more than a handful of facts is itself the anomaly this report finds.
+    Matches are counted first; only the ids of repeated ones are then gathered.
     """
     key = ["start_time", "home_id", "away_id", "competition_id"]
-    g = events.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("event_id").alias("first_event_id"),
-        F.sort_array(F.collect_list("event_id")).alias("_ids"),
+    repeated = events.groupBy(*key).count().where("count > 1").select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = F.lit(True)
+    for c in key:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    ids = events.join(repeated, same, "left_semi").groupBy(*key).agg(F.sort_array(F.collect_list("event_id")).alias("_ids"))
+    return ids.select(
+        *key,
+        F.size("_ids").cast("long").alias("n"),
+        F.get("_ids", F.lit(0)).alias("first_event_id"),
+        F.slice("_ids", F.lit(2), F.size("_ids")).alias("extra_ids"),
     )
-    return g.where(F.col("n") > 1).select(*key, "n", "first_event_id", F.slice("_ids", F.lit(2), F.size("_ids")).alias("extra_ids"))
 
 
 def team_double_booking(events: DataFrame) -> DataFrame:
@@ -151,13 +155,12 @@ def warehouse_audit(events: DataFrame, competitions: DataFrame, teams: DataFrame
     findings = []
 
     def nulls(df: DataFrame, tbl: str, id_col: str, cols: list[str]) -> None:
-        item = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
-        for c in cols:
-            findings.append(
-                df.where(F.col(c).isNull()).select(
-                    F.lit("null").alias("check"), F.lit(tbl).alias("tbl"), F.lit(c).alias("col"), item.alias("item"), one.alias("n")
-                )
+        empty = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+        findings.append(
+            df.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.explode(empty).alias("col")).select(
+                F.lit("null").alias("check"), F.lit(tbl).alias("tbl"), "col", "item", one.alias("n")
             )
+        )
 
     nulls(events, "events", "event_id", ["event_id", "start_time", "home_id", "away_id", "competition_id"])
     nulls(competitions, "competitions", "competition_id", ["competition_id", "name", "country"])

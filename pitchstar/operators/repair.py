@@ -64,7 +64,7 @@ def repair(events: DataFrame, competitions: DataFrame, teams: DataFrame, star: S
     checked.where(F.col("reason").isNotNull()).write.parquet(star.path("broken_facts"))
     sound = checked.where(F.col("reason").isNull()).drop("reason")
     firsts = sound.groupBy(*FACT).agg(F.min("event_id").alias("event_id"), F.count(F.lit(1)).alias("_n"))
-    star.write_batch("events", firsts.select("event_id", *FACT, F.lit(0).cast("long").alias("batch_id")))
+    star.write_events(firsts.orderBy("start_time"), 0)
     repeated = firsts.where("_n > 1").select(*FACT, F.col("event_id").alias("kept_event_id"))
     replays = sound.join(repeated, FACT).where(F.col("event_id") != F.col("kept_event_id"))
     replays.select("event_id", "kept_event_id", *FACT).write.parquet(star.path("dropped_replays"))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.calendar import file_day
-from pitchstar.functions.kickoff import invalid_reason, valid_rows, with_validation
-from pitchstar.operators.keys import dense_index, next_id_after
+from pitchstar.functions.kickoff import invalid_reason, valid_rows
+from pitchstar.operators.keys import dense_index
 from pitchstar.operators.star import keyed_facts
 from pitchstar.plans.loads import grow_dimensions, grow_times
-from pitchstar.schemas import EVENTS, NAMED_EVENT_COLUMNS, STAGING_COLUMNS
+from pitchstar.schemas import STAGING_COLUMNS
+from pitchstar.session import checkpoint_root
 from pitchstar.sources import csv_files
 from pitchstar.sources.warehouse import Star
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 # DuckDB statements of file_deliveries and late_files over a match_files view,
@@ -60,41 +60,23 @@ WHERE date_diff('day', file_day, CAST(first_arrived_at AS DATE)) > 2
 def file_deliveries(match_files: DataFrame) -> DataFrame:
     """Per file: deliveries, first and last arrival, and whether a later delivery changed its lines.
 
-    Each delivery's lines are joined to the first delivery's lines on
-    (file_name, line_no, line); a delivery is unchanged when it has as many
-    lines as the first and all of them match.
+    All deliveries of a file are alike exactly when every distinct line of it
+    is in as many deliveries as the file has.
     """
-    lines = csv_files.distinct_deliveries(match_files).select("file_name", "arrived_at", "line_no", "line")
-    lines = lines.dropDuplicates(["file_name", "arrived_at", "line_no", "line"])
-    per_delivery = lines.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_n"))
-    first = per_delivery.groupBy("file_name").agg(F.min("arrived_at").alias("_first"))
-    first_lines = (
-        lines.join(first.select("file_name", F.col("_first").alias("arrived_at")), ["file_name", "arrived_at"], "left_semi")
-        .select("file_name", "line_no", "line")
-        .withColumn("_in_first", F.lit(1))
-    )
-    matched = (
-        lines.join(first_lines, ["file_name", "line_no", "line"], "left")
-        .groupBy("file_name", "arrived_at")
-        .agg(F.count("_in_first").alias("_matched"))
-    )
-    n_first = per_delivery.join(first, "file_name").where(F.col("arrived_at") == F.col("_first")).select(
-        "file_name", F.col("_n").alias("_n_first")
-    )
-    per_delivery = per_delivery.join(matched, ["file_name", "arrived_at"]).join(n_first, "file_name")
-    differs = (F.col("_n") != F.col("_n_first")) | (F.col("_matched") != F.col("_n"))
-    return per_delivery.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("deliveries"),
+    per_line = match_files.groupBy("file_name", "line_no", "line").agg(F.count_distinct("arrived_at").alias("_n"))
+    rarest = per_line.groupBy("file_name").agg(F.min("_n").alias("_rarest"))
+    per_file = match_files.groupBy("file_name").agg(
+        F.count_distinct("arrived_at").alias("deliveries"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
-        F.max(differs).alias("changed"),
-    ).select(
+    )
+    return per_file.join(rarest, "file_name").select(
         "file_name",
         file_day(F.col("file_name")).alias("file_day"),
         "deliveries",
         "first_arrived_at",
         "last_arrived_at",
-        "changed",
+        (F.col("_rarest") < F.col("deliveries")).alias("changed"),
     )
 
 
@@ -134,89 +116,54 @@ def staging_count(match_files: DataFrame) -> DataFrame:
     return totals.select(*[F.col(c).cast("long") for c in ["staged_rows", "valid_rows", "malformed_lines"]])
 
 
-FILE_EVENTS = StructType(
-    EVENTS.fields + [StructField("file_name", StringType(), True), StructField("batch_id", LongType(), False)]
-)
-FILE_VERSIONS = StructType([StructField("file_name", StringType(), False), StructField("batch_id", LongType(), False)])
+def apply_deliveries(star: Star, match_files: DataFrame) -> None:
+    """Apply every delivery that is newer than what the star holds of its file.
 
+    All of them grow the dimensions. The latest delivery of each file gives
+    the file's facts, written as a new batch that names the file of each fact.
+    One append to ``file_versions`` then makes that batch the current one of
+    its files, which replaces their earlier facts in one step, also when the
+    new delivery has no valid row. Stored ids never change. An interrupted run
+    leaves the current facts as they were and can be started again.
 
-def _current_file_facts(star: Star) -> DataFrame:
-    """Facts of each file's latest applied delivery."""
-    facts = star.spark.read.schema(FILE_EVENTS).parquet(star.path("file_events"))
-    versions = star.spark.read.schema(FILE_VERSIONS).parquet(star.path("file_versions"))
-    latest = versions.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    return facts.join(latest, ["file_name", "batch_id"], "left_semi")
+    Deliveries must come whole: more lines of an applied one are ignored.
+    """
+    checkpoint_root(star.spark)
+    applied = star.file_versions().groupBy("file_name").agg(F.max("arrived_at").alias("_applied"))
+    deliveries = match_files.select("file_name", "arrived_at").distinct().join(applied, "file_name", "left")
+    new = deliveries.where(F.col("_applied").isNull() | (F.col("arrived_at") > F.col("_applied"))).drop("_applied")
+    new = new.checkpoint(eager=True)
+    if new.isEmpty():
+        return
+    latest = new.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    lines = csv_files.distinct_deliveries(match_files)
+
+    def staged(chosen: DataFrame) -> DataFrame:
+        rows = csv_files.staged_rows_of(lines.join(chosen, ["file_name", "arrived_at"], "left_semi"))
+        return valid_rows(rows).checkpoint(eager=True)
+
+    grow_dimensions(star, staged(new))
+    final = staged(latest)
+    batch_id = star.next_batch_id()
+    start = star.first_event_id(batch_id, final.count())
+    facts = keyed_facts(final, star.competitions(), star.teams())
+    order = ["start_time", "competition_id", "home_id", "away_id", "file_name"]
+    star.write_events(dense_index(facts.select(*order), "event_id", start, order=order), batch_id)
+    star.mark_batch(batch_id, start)
+    grow_times(star, final)
+    star.append("file_versions", latest.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
 def file_correction_upsert(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:
-    """Apply every delivery so that each file's facts are those of its latest delivery.
-
-    Deliveries are applied in two waves, however often a file arrives. Wave 1
-    holds the first delivery of every file. Wave 2 holds every later
-    delivery: all of them grow the dimensions (dimensions only grow, so keys
-    of a delivery that a still later one supersedes stay stored), and the
-    latest delivery of each re-delivered file gives its facts. A wave appends
-    its new dimension keys, writes its facts (tagged with their file) to
-    partition ``batch_id = k`` and then, in one append to ``file_versions``,
-    makes wave k the current version of its files, which retires their
-    earlier facts even when the new delivery has no valid row. Dimension rows
-    and ids never change. The current facts of all files become the star's
-    ``events`` at the end.
-
-    Each delivery's wave comes from grouped minima and maxima of
-    ``arrived_at`` per file, so a file delivered very many times is neither
-    sorted in one task nor replayed delivery by delivery.
+    """Bring the star under ``root`` to the latest content of every file; returns its named facts.
+
+    The star is created if missing. Running again with more deliveries applies
+    only those. First deliveries are applied before corrections, in two
+    batches, however often a file arrived.
     """
     star = Star(spark, root)
-    star.create()
-    spark.createDataFrame([], FILE_EVENTS).write.partitionBy("batch_id").parquet(star.path("file_events"))
-    spark.createDataFrame([], FILE_VERSIONS).write.parquet(star.path("file_versions"))
-
-    lines = csv_files.distinct_deliveries(match_files)
-    deliveries = lines.select("file_name", "arrived_at").distinct()
-    span = deliveries.groupBy("file_name").agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"))
-    waves = (
-        deliveries.join(span, "file_name")
-        .select(
-            "file_name",
-            "arrived_at",
-            F.when(F.col("arrived_at") == F.col("_first"), 1).otherwise(2).cast("long").alias("wave"),
-            (F.col("arrived_at") == F.col("_last")).alias("latest"),
-        )
-        .checkpoint(eager=True)
-    )
-    for k in (1, 2):
-        delivered = waves.where(F.col("wave") == k)
-        if k == 2 and delivered.isEmpty():
-            break
-        wave_lines = lines.join(delivered, ["file_name", "arrived_at"], "left_semi")
-        checked = with_validation(csv_files.staged_rows_of(wave_lines)).checkpoint(eager=True)
-        valid = checked.where(F.col("reason").isNull())
-        grow_dimensions(star, valid)
-        # Only the latest delivery of a file gives its facts; in wave 1 that is
-        # a file's single delivery, in wave 2 its last re-delivery.
-        final = valid
-        if k == 2:
-            latest_lines = lines.join(delivered.where("latest"), ["file_name", "arrived_at"], "left_semi")
-            final = valid_rows(csv_files.staged_rows_of(latest_lines)).checkpoint(eager=True)
-        facts = keyed_facts(final, star.competitions(), star.teams()).select(
-            "start_time", "home_id", "away_id", "competition_id", "file_name"
-        )
-        stored = spark.read.schema(FILE_EVENTS).parquet(star.path("file_events")).where(F.col("batch_id") != k)
-        order = ["file_name", "start_time", "competition_id", "home_id", "away_id"]
-        numbered = dense_index(facts, "event_id", next_id_after(stored, "event_id"), order=order)
-        (
-            numbered.select(*EVENTS.names, "file_name", F.lit(k).cast("long").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(star.path("file_events"))
-        )
-        delivered.select("file_name").distinct().select("file_name", F.lit(k).cast("long").alias("batch_id")).write.mode(
-            "append"
-        ).parquet(star.path("file_versions"))
-        grow_times(star, final)
-    current = _current_file_facts(star).select(*EVENTS.names, F.lit(0).cast("long").alias("batch_id"))
-    star.write_batch("events", current)
-    star.mark_batch(0, 0)
-    return star.named_events().select(*NAMED_EVENT_COLUMNS)
+    star.create(if_missing=True)
+    first = match_files.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    apply_deliveries(star, match_files.join(first, ["file_name", "arrived_at"], "left_semi"))
+    apply_deliveries(star, match_files)
+    return star.named_events()

@@ -110,11 +110,7 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     # rewrite of the batch gives every row the same id again.
     order = ["start_time", "competition_id", "home_id", "away_id"]
     numbered = dense_index(facts, "event_id", start, order=order)
-    star.write_batch(
-        "events",
-        numbered.select("event_id", "start_time", "home_id", "away_id", "competition_id", F.lit(batch_id).cast("long").alias("batch_id")),
-    )
-
+    star.write_events(numbered, batch_id)
     star.mark_batch(batch_id, start)
     grow_times(star, valid)
     return star.named_events(star.batches().where(F.col("batch_id") == batch_id).drop("batch_id"))
@@ -248,7 +244,8 @@ def daily_refresh(star: Star, result_pages: DataFrame, start: str = "2021-10-01"
         F.min("time").alias("time"), F.min("date").alias("date"), F.count(F.lit(1)).alias("_listed")
     )
     # Facts of an unfinished earlier try carry this batch's id and are written anew.
-    facts = star.events(before=batch_id).join(listed.select("start_time").distinct(), "start_time", "left_semi")
+    days = listed.agg(F.to_date(F.min("start_time")), F.to_date(F.max("start_time"))).first()
+    facts = star.events(batch_id, *days).join(listed.select("start_time").distinct(), "start_time", "left_semi")
     stored = natural_multiset(star.named_events(facts))
     lacking = listed.join(stored, key, "left").withColumn("_lacking", F.col("_listed") - F.coalesce("n", F.lit(0)))
     missing = lacking.where("_lacking > 0").select(

@@ -11,7 +11,9 @@ Layout of a written star (all Parquet, fixed schemas):
 - ``competitions``, ``teams``, ``times``: append-only dimension tables;
 - ``events``: facts partitioned by ``batch_id``; a batch is written with
   dynamic partition overwrite, so rewriting the same batch replaces exactly
-  its own facts;
+  its own facts. Rows are sorted by time and carry their day, whose Parquet
+  statistics let a reader skip other days;
+- ``file_versions``: which batch holds the current facts of a corrected file;
 - ``quarantine``: rejected staged rows with a reason, partitioned by
   ``batch_id``;
 - ``staging``: the six-column landing table, with each row's file and line where known;
@@ -23,10 +25,11 @@ Layout of a written star (all Parquet, fixed schemas):
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from pitchstar.schemas import COMPETITIONS, EVENTS, STAGING, TEAMS, TIMES
 
@@ -35,6 +38,22 @@ TEAMS_TABLE = "wh_teams"
 MATCHES_TABLE = "wh_matches"
 
 EVENTS_STORED = StructType(EVENTS.fields + [StructField("batch_id", LongType(), False)])
+# The file is set for facts that a later delivery of that file may replace.
+EVENTS_WRITTEN = StructType(
+    EVENTS.fields
+    + [
+        StructField("start_day", DateType(), True),
+        StructField("file_name", StringType(), True),
+        StructField("batch_id", LongType(), False),
+    ]
+)
+FILE_VERSIONS = StructType(
+    [
+        StructField("file_name", StringType(), False),
+        StructField("arrived_at", TimestampNTZType(), False),
+        StructField("batch_id", LongType(), False),
+    ]
+)
 # One row per written fact batch: its first id and the id just above its largest.
 # Batch -1 stands for the read-only snapshot the star is built on.
 ID_MARKS = StructType([StructField(c, LongType(), False) for c in ("first_id", "next_id", "batch_id")])
@@ -99,9 +118,10 @@ class Star:
         self.spark.createDataFrame([], STAGED).write.mode(mode).parquet(self.path("staging"))
         for name, schema in [("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES)]:
             self.spark.createDataFrame([], schema).write.mode(mode).parquet(self.path(name))
-        self.spark.createDataFrame([], EVENTS_STORED).write.mode(mode).partitionBy("batch_id").parquet(
+        self.spark.createDataFrame([], EVENTS_WRITTEN).write.mode(mode).partitionBy("batch_id").parquet(
             self.path("events")
         )
+        self.spark.createDataFrame([], FILE_VERSIONS).write.mode(mode).parquet(self.path("file_versions"))
         self.spark.createDataFrame([], QUARANTINE).write.mode(mode).partitionBy("batch_id").parquet(
             self.path("quarantine")
         )
@@ -122,14 +142,32 @@ class Star:
         return teams(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
 
     def batches(self) -> DataFrame:
-        """Written facts with their batch_id."""
-        return self._read("events", EVENTS_STORED)
+        """Written facts with their batch_id, replaced ones too."""
+        return self._read("events", EVENTS_WRITTEN).select(*EVENTS_STORED.names)
+
+    def file_versions(self) -> DataFrame:
+        return self._read("file_versions", FILE_VERSIONS)
 
-    def events(self, before: int | None = None) -> DataFrame:
-        """All facts, or only the snapshot's and those of batches below ``before``."""
-        own = self.batches()
-        own = (own if before is None else own.where(F.col("batch_id") < before)).drop("batch_id")
-        return matches(self.spark, self.snapshot).unionByName(own) if self.snapshot else own
+    def events(self, before: int | None = None, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The current facts: the snapshot's and those written here.
+
+        ``before`` leaves out batches from that id on. ``first`` and ``last``
+        bound the kick-off day; files of other days are then not read.
+        """
+
+        def within(facts: DataFrame, day: Column) -> DataFrame:
+            facts = facts if first is None else facts.where(day >= F.lit(first))
+            return facts if last is None else facts.where(day <= F.lit(last))
+
+        written = within(self._read("events", EVENTS_WRITTEN), F.col("start_day"))
+        if before is not None:
+            written = written.where(F.col("batch_id") < before)
+        current = self.file_versions().groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+        of_files = written.where("file_name IS NOT NULL").join(current, ["file_name", "batch_id"], "left_semi")
+        own = written.where("file_name IS NULL").select(*EVENTS.names).unionByName(of_files.select(*EVENTS.names))
+        if self.snapshot is None:
+            return own
+        return within(matches(self.spark, self.snapshot), F.to_date("start_time")).unionByName(own)
 
     def first_event_id(self, batch_id: int, n_facts: int) -> int:
         """The first id of ``batch_id``: the one it was given before, else the one above all stored ids.
@@ -182,6 +220,15 @@ class Star:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def write_events(self, facts: DataFrame, batch_id: int) -> None:
+        """Replace the facts of ``batch_id``; ``facts`` may name the file that each came from."""
+        origin = F.col("file_name") if "file_name" in facts.columns else F.lit(None).cast("string")
+        day = F.to_date("start_time").alias("start_day")
+        self.write_batch(
+            "events",
+            facts.select(*EVENTS.names, day, origin.alias("file_name"), F.lit(batch_id).cast("long").alias("batch_id")),
+        )
+
     def write_batch(self, name: str, df: DataFrame) -> None:
         """Replace the ``batch_id`` partitions present in ``df`` and keep all others."""
         (

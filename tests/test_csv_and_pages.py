@@ -225,6 +225,30 @@ def test_correction_upsert_keeps_only_the_latest_of_many_deliveries(spark, tmp_p
     assert ids == {("Alpha", teams["Alpha"]), ("Nu", teams["Nu"])}
 
 
+def test_corrections_reach_an_existing_star(spark, tmp_path):
+    """Made-up deliveries: a correction on a later day replaces its file's facts only, and keeps all other ids."""
+    from pitchstar.sources.warehouse import Star
+
+    head, other = "Country,Competition,Time,Home,Away,Date", "history/2020/20200302_01.csv"
+    day_one = _delivery([head, "England,Cup,15:00,Alpha,Beta,20200301"], T) + _delivery(
+        [head, "Spain,Liga,20:00,Nu,Xi,20200302"], T, other
+    )
+    root = str(tmp_path / "star")
+    before = {r["home"]: r for r in deliveries.file_correction_upsert(spark, _files(spark, day_one), root).collect()}
+    again = deliveries.file_correction_upsert(spark, _files(spark, day_one), root)
+    assert {r["home"]: r for r in again.collect()} == before
+
+    corrected = _delivery([head, "England,Cup,16:00,Alpha,Beta,20200301"], T + dt.timedelta(days=1))
+    deliveries.file_correction_upsert(spark, _files(spark, corrected), root)
+    after = {r["home"]: r for r in Star(spark, root).named_events().collect()}
+    assert after["Nu"] == before["Nu"]
+    assert (after["Alpha"]["start_time"].hour, after["Alpha"]["home_id"]) == (16, before["Alpha"]["home_id"])
+
+    emptied = _delivery([head], T + dt.timedelta(days=2))
+    left = deliveries.file_correction_upsert(spark, _files(spark, day_one + corrected + emptied), root)
+    assert [r["home"] for r in left.collect()] == ["Nu"]
+
+
 def test_very_long_quoted_fields_are_parsed_or_reported(spark):
     from pitchstar.sources import csv_files
 

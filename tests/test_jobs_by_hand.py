@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from pitchstar.operators import page_reports
 from pitchstar.plans import jobs
 from pitchstar.schemas import COMPETITIONS, EVENTS, MATCH_FILES, RESULT_PAGES, TEAMS
 from pitchstar.session import new_work_folder
@@ -89,10 +90,22 @@ def test_job(spark, folder, empty, name):
 
 
 def test_page_day_counts(spark, folder):
-    """Every day of the range is listed, also those without pages."""
-    counts = jobs.page_day_counts(spark, folder)
+    """Every day of the range is listed, also those without pages; the pages themselves set its default."""
+    pages = spark.read.parquet(f"{folder}/result_pages.parquet")
+    counts = page_reports.page_day_counts(pages, "2021-10-01", "2022-09-30")
     assert counts.count() == 365
     assert _rows(counts.where("pages > 0")) == [(DAY, 2, 1, 4)]
+    assert _rows(jobs.page_day_counts(spark, folder)) == [(DAY, 2, 1, 4)]
+
+
+def test_pages_of_any_year_are_reported(spark):
+    """Made-up fetches of 2031: one fails, and no page of the day between was fetched."""
+    days = [dt.date(2031, 5, d) for d in (1, 2, 3)]
+    at = dt.datetime(2031, 5, 4)
+    rows = [(days[0], "u1", 503, None, at), (days[2], "u2", 200, PAGE, at)]
+    fetches = spark.createDataFrame(rows, RESULT_PAGES)
+    assert _rows(page_reports.fetch_failures(fetches).fillna("", "url").fillna(0)) == [(days[0], "u1", 503), (days[1], "", 0)]
+    assert [r[:2] for r in _rows(page_reports.page_day_counts(fetches))] == [(days[0], 0), (days[1], 0), (days[2], 1)]
 
 
 def test_staging_and_refresh(spark, folder, empty):

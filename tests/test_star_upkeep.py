@@ -211,3 +211,20 @@ def test_delivery_spread_over_landed_files_is_loaded_whole(spark):
         assert _rows(ignored) == [("20220103_01.csv", dt.datetime(2022, 1, 4, 2), dt.datetime(2022, 1, 4, 1), 2)]
         counts = files.run_match_day_counts(spark, f"{root}/landing", f"{star}-days", f"{star}-days-ck", files_per_trigger=per_batch)
         assert _rows(counts) == [(dt.date(2022, 1, 3), 4)]
+
+
+def test_days_outside_the_asked_range_are_skipped_by_the_scan(spark, tmp_path):
+    """Made-up facts of two years; the day bounds reach the Parquet reader, whose statistics then skip files."""
+    import contextlib
+    import io
+
+    star = Star(spark, str(tmp_path / "star"))
+    star.create()
+    times = [dt.datetime(2019, 5, 4, 15), dt.datetime(2020, 5, 4, 0), dt.datetime(2020, 5, 4, 23, 59), dt.datetime(2020, 5, 5)]
+    star.write_events(spark.createDataFrame([(k, at, 1, 2, 1) for k, at in enumerate(times)], EVENTS), 0)
+    day = star.events(first=dt.date(2020, 5, 4), last=dt.date(2020, 5, 4))
+    assert sorted(r["event_id"] for r in day.collect()) == [1, 2]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        day.explain("formatted")
+    assert "GreaterThanOrEqual(start_day,2020-05-04)" in plan.getvalue()
