@@ -2,8 +2,12 @@
 
 Measures are counted for every whole text. For each (language, source) group,
 quantile sketches of the measures' rates give thresholds: a document fails if
-a rate lies far outside the middle half of its own group. Sketches merge, so
-each task sends one small summary per group, however many documents it has.
+a rate lies far outside the middle half of its group. Medians and the narrower
+side of the middle half decide, so junk on one side moves no threshold much
+until it is half of a group. A few documents say little about their group, so
+its values are blended with those of its language and of all documents, the
+more the fewer it has. Sketches merge, so each task sends one small summary
+per group, however many documents it has.
 A few fixed base rules catch texts that no group should hold.
 
 Everything is built from DataFrame functions and runs in the JVM.
@@ -25,6 +29,7 @@ MOST_REPEATED = 50  # per cent of a text's words
 # Rates with the least spread that counts as one, so that a group of equal values rejects no near neighbour.
 RATES = {"symbols": 0.05, "repeats": 0.125, "dup_lines": 0.1, "word_length": 0.5}
 REACH = 4.0  # spreads between quartiles that a rate may lie outside them
+HALF_SAY = 20  # documents from which a group's own values count for half or more of its thresholds
 BROADCAST_GROUPS = 100_000  # thresholds of up to so many groups (about 10 MB) are sent to every task
 ACCURACY = 1000  # of the sketches: ranks are off by at most rows / ACCURACY
 
@@ -97,33 +102,61 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
-    """Per (lang, source): the lowest and highest accepted value of every rate, as low_* and high_*.
+def summaries(measured: DataFrame) -> DataFrame:
+    """Count, middle and spread of every rate, per (lang, source), per lang and for all documents.
 
-    Only documents that pass the base rules count. Null groups are groups.
+    ``level`` is 0, 1 and 3 for these. Only documents that pass the base rules
+    count. Null groups are groups. The spread is twice the narrower side of the
+    middle half, which equals the distance of the quartiles where both sides are alike.
     """
-    quartiles = [
-        F.percentile_approx(rate, [0.25, 0.75], ACCURACY).alias(name) for name, rate in _rates().items()
-    ]
+    rated = measured.where(~base_failed()).select("lang", "source", *[rate.alias(name) for name, rate in _rates().items()])
+    found = rated.rollup("lang", "source").agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.percentile_approx(name, [0.25, 0.5, 0.75], ACCURACY).alias(name) for name in RATES],
+    )
+    values = []
+    for name in RATES:
+        low, middle, high = (F.col(name)[k] for k in range(3))
+        values += [middle.alias(f"mid_{name}"), (2 * F.least(middle - low, high - middle)).alias(f"spread_{name}")]
+    return found.select("lang", "source", "level", "n", *values)
+
+
+def thresholds(found: DataFrame) -> DataFrame:
+    """Per (_lang, _source) of stored summaries: the lowest and highest accepted value of every rate, as low_* and high_*."""
+    own, lang, every = (
+        found.where(F.col("level") == level).select(*[F.col(name).alias(f"{label}_{name}") for name in found.columns])
+        for label, level in (("own", 0), ("lang", 1), ("all", 3))
+    )
+    joined = own.join(lang, F.col("own_lang").eqNullSafe(F.col("lang_lang"))).crossJoin(F.broadcast(every))
+
+    def blended(name: str) -> Column:
+        out = F.col(f"all_{name}")
+        for label in ("lang", "own"):
+            n = F.col(f"{label}_n").cast("double")
+            out += (F.col(f"{label}_{name}") - out) * n * n / (n * n + HALF_SAY**2)
+        return out
+
     limits = []
     for name, least in RATES.items():
-        low, high = F.col(name)[0], F.col(name)[1]
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        limits += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
-    return measured.where(~base_failed()).groupBy("lang", "source").agg(*quartiles).select("lang", "source", *limits)
+        middle, spread = blended(f"mid_{name}"), blended(f"spread_{name}")
+        reach = spread / 2 + REACH * F.greatest(spread, F.lit(least))
+        limits += [(middle - reach).alias(f"low_{name}"), (middle + reach).alias(f"high_{name}")]
+    return joined.select(F.col("own_lang").alias("_lang"), F.col("own_source").alias("_source"), *limits)
 
 
 def judged(measured: DataFrame, folder: str) -> DataFrame:
     """Add base_failed and kept to measured documents.
 
-    ``measured`` is read twice, so it should be a stored table; thresholds are
+    ``measured`` is read twice, so it should be a stored table; summaries are
     stored in the new ``folder``. Their groups are counted: up to a bound they
     are broadcast, so that texts stay where they are, and beyond it joined by a
     shuffle. Columns of the documents keep their names and order.
     """
-    thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"}).write.parquet(folder)
-    limits = measured.sparkSession.read.parquet(folder)
-    if limits.count() <= BROADCAST_GROUPS:
+    summaries(measured).write.parquet(folder)
+    found = measured.sparkSession.read.parquet(folder)
+    limits = thresholds(found)
+    if found.count() <= BROADCAST_GROUPS:
         limits = F.broadcast(limits)
     joined = measured.join(
         limits,
@@ -149,7 +182,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_folder(spark, "quality")
     with_measures(docs.select("doc_id", "lang", "source", "text")).drop("text").write.parquet(f"{folder}/measured")
-    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/thresholds").drop("lang", "source")
+    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/summaries").drop("lang", "source")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -162,6 +195,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     own = docs.select(*[F.col(f"`{name}`").alias(f"doc_{k}") for k, name in enumerate(names)])
     place = {name: f"doc_{names.index(name)}" for name in ("text", "lang", "source")}
     with_measures(own.withColumns({name: F.col(at) for name, at in place.items()})).drop("text").write.parquet(f"{folder}/measured")
-    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/thresholds").where("kept").select(
+    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/summaries").where("kept").select(
         *[F.col(f"doc_{k}").alias(name) for k, name in enumerate(names)]
     )

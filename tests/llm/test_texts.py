@@ -63,6 +63,27 @@ def test_quality_follows_the_labels(spark, data_dir, empty):
     assert quality.quality_verdicts(empty).count() == 0
 
 
+def test_quality_of_small_and_mixed_groups(spark):
+    # Made-up documents: good ones have different words, junk has symbols between them.
+    good = " ".join(f"w{k:04d}" for k in range(60))
+    junk = good.replace(" ", " #$ ")
+    groups = {  # (lang, source): numbers of good and junk documents
+        ("en", "large"): (300, 0),
+        ("en", "one"): (0, 1),
+        ("en", "two"): (1, 1),
+        ("en", "three"): (1, 2),
+        ("en", "good"): (1, 0),
+        ("en", "third"): (20, 10),
+        ("en", "large third"): (200, 100),
+        ("xx", "only"): (0, 1),
+        (None, None): (2, 1),
+    }
+    rows = [(text, *group) for group, counts in groups.items() for text, n in zip((good, junk), counts) for _ in range(n)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = Counter((r["lang"], r["source"], r["text"] == good) for r in quality.keep_good(docs).collect())
+    assert kept == Counter({(*group, True): n for group, (n, _) in groups.items() if n})
+
+
 def test_held_out_languages(spark, data_dir, odd, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("n_chars > 100")
     model = language.train(docs.where("doc_id % 5 != 0"), sample_docs=200)
