@@ -4,8 +4,9 @@ Each host's paths form a tree. Segments with digits, and segments that only a
 small share of their branch has, are variable and become ``*``; what is left
 is a template such as ``/en/*``. Sibling templates whose labelled pages are
 blocked at rates that chance can explain are merged, so that rare ones borrow
-from their like. A template is rejected if its smoothed share of blocked
-labels is high. Urls that a rule decides are the labels.
+from their like. Templates without labels show no likeness and are not merged;
+the overall share decides them. A template is rejected if its smoothed share
+of blocked labels is high. Urls that a rule decides are the labels.
 
 Everything is built from DataFrame functions. Counts are taken per host and
 template before anything is joined, so a host with most urls is no hot spot.
@@ -82,7 +83,8 @@ def _rejected(counts: DataFrame, overall: float) -> DataFrame:
     pools = counts.groupBy("host", "parent").agg(F.sum("labels").alias("all"), F.sum("blocked").alias("all_blocked"))
     share = F.col("all_blocked") / F.greatest("all", F.lit(1))
     error = F.sqrt(share * (1 - share) / F.greatest("labels", F.lit(1)))
-    alike = F.abs(F.col("blocked") - share * F.col("labels")) <= SAME * error * F.col("labels")
+    # Without labels of its own, nothing says that a template is like its siblings.
+    alike = (F.col("labels") > 0) & (F.abs(F.col("blocked") - share * F.col("labels")) <= SAME * error * F.col("labels"))
     counts = counts.join(pools, ["host", "parent"]).withColumn("branch", F.when(~alike, F.array_join("template", "/")).otherwise(""))
     merged = counts.groupBy("host", "parent", "branch").agg(F.sum("labels").alias("n"), F.sum("blocked").alias("n_blocked"))
     purity = (F.col("n_blocked") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)

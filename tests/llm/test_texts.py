@@ -146,6 +146,14 @@ def test_templates_of_blocked_pages_are_rejected(spark):
     assert {tuple(r)[:2] for r in judged.collect()} == {("/ads/", "block"), ("/news", "allow")}
 
 
+def test_unlabelled_templates_do_not_follow_blocked_siblings(spark):
+    # Made-up sites: on the first, only /de/ pages are decided by a rule, and it blocks them.
+    urls = [f"http://a.com/{lang}/{k}" for lang in ("de", "en", "es") for k in range(60)] + [f"http://b.org/{k}" for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.url_verdicts(pages).where("host = 'a.com'").groupBy(F.substring("path", 1, 4), "verdict").count()
+    assert {tuple(r) for r in judged.collect()} == {("/de/", "block", 60), ("/en/", "allow", 60), ("/es/", "allow", 60)}
+
+
 def test_repeated_strings_equal_a_full_count(spark, empty):
     rng, size = random.Random(5), repeats.LENGTH
     some = lambda n: "".join(rng.choices("abcd\xe9 ", k=n))
