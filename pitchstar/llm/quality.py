@@ -27,7 +27,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of a text's words
 
 # Rates with the least spread that counts as one, so that a group of equal values rejects no near neighbour.
-RATES = {"symbols": 0.05, "repeats": 0.125, "dup_lines": 0.1, "word_length": 0.5}
+# That of repeats keeps the limit of a group without any below the base rule.
+RATES = {"symbols": 0.05, "repeats": 0.09, "dup_lines": 0.1, "word_length": 0.5}
 REACH = 4.0  # spreads between quartiles that a rate may lie outside them
 HALF_SAY = 20  # documents from which a group's own values count for half or more of its thresholds
 BROADCAST_GROUPS = 100_000  # thresholds of up to so many groups (about 10 MB) are sent to every task
@@ -35,11 +36,11 @@ ACCURACY = 1000  # of the sketches: ranks are off by at most rows / ACCURACY
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """Add the columns of ``MEASURES``; a null text counts as empty.
+    """Add the columns of ``MEASURES`` and ``n_lines``; a null text counts as empty.
 
     Words are what stands between ASCII white space, ``word_chars`` their code
-    points, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the
-    lines with a word that equal an earlier line, and ``n_repeat_words`` the
+    points, ``n_symbols`` the characters ``#*$%&|<>``, ``n_lines`` the lines
+    with a word, ``n_dup_lines`` those that equal an earlier line, and ``n_repeat_words`` the
     words inside three-word windows that occur twice or more.
     """
     names = docs.columns
@@ -84,6 +85,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.size("_lines").cast("long").alias("n_lines"),
     )
 
 
@@ -97,7 +99,7 @@ def _rates() -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") / words,
         "repeats": F.col("n_repeat_words") / words,
-        "dup_lines": F.col("n_dup_lines") / words,
+        "dup_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "word_length": F.col("word_chars") / words,
     }
 
@@ -182,7 +184,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_folder(spark, "quality")
     with_measures(docs.select("doc_id", "lang", "source", "text")).drop("text").write.parquet(f"{folder}/measured")
-    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/summaries").drop("lang", "source")
+    return judged(spark.read.parquet(f"{folder}/measured"), f"{folder}/summaries").drop("lang", "source", "n_lines")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,22 @@ def test_quality_of_small_and_mixed_groups(spark):
     assert kept == Counter({(*group, True): n for group, (n, _) in groups.items() if n})
 
 
+def test_repeats_and_repeated_lines_decide(spark):
+    # Made-up documents of one source that hardly repeats anything.
+    words = [f"w{k:04d}" for k in range(100)]
+    rows = [words[k : k + 10] for k in range(0, 100, 10)]
+    texts = {
+        "good": " ".join(words),
+        "some repeats": " ".join(words + words[:14]),
+        "many repeats": " ".join(words + words[:27]),
+        "repeated lines": "\n".join(" ".join(row) + "\nmore" for row in rows),
+    }
+    docs = [texts["good"]] * 30 + [texts[name] for name in list(texts)[1:]]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("a")})
+    judged = quality.quality_verdicts(docs).where("doc_id >= 30").orderBy("doc_id").collect()
+    assert [(r["base_failed"], r["kept"]) for r in judged] == [(False, True), (False, False), (False, False)]
+
+
 def test_held_out_languages(spark, data_dir, odd, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("n_chars > 100")
     model = language.train(docs.where("doc_id % 5 != 0"), sample_docs=200)
