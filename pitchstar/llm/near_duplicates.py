@@ -130,8 +130,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     signatures(docs.where("doc_id is not null"), *bands_and_rows(similarity, recall)).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     sets = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands")
     )
+    # Sets get numbers of their own, because one doc_id may stand for several texts. Stored, they stay the same.
+    sets = sets.withColumn("node", F.monotonically_increasing_id())
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -140,13 +142,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     near = banded.join(buckets, "band").where("node != first").select("node", "first").distinct()
     groups = _components(near, "first").withColumnRenamed("component", "candidates")
     sizes = groups.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "candidates").join(sets.select("node", "digest"), "node")
+    members = groups.join(sizes, "candidates").join(sets.select("node", "doc_id", "digest"), "node")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
                 own = _sets(part.column(4))
-                # An id may stand for several texts; only the one that was signed counts.
+                # Of the texts of an id, only the one with this set counts.
                 keep = [k for k, digest in enumerate(part.column(3).to_pylist()) if _digest(own[k]) == digest]
                 values = pa.array([own[k].view(np.int64) for k in keep], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
@@ -154,8 +156,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                     ["node", "candidates", "blocks", "grams"],
                 )
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-    full = members.join(texts, "node").select("node", "candidates", "blocks", "digest", "text")
+    full = members.join(docs.select("doc_id", "text"), "doc_id").select("node", "candidates", "blocks", "digest", "text")
     full = full.mapInArrow(grams, "node long, candidates long, blocks long, grams array<long>")
     full = full.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     full = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -165,9 +166,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     links = spark.read.parquet(f"{folder}/links")
 
     classes = _components(links.where("node != label").select("node", "label").distinct(), "label")
+    firsts = classes.join(sets.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    firsts.write.parquet(f"{folder}/classes")
+    classes = classes.join(spark.read.parquet(f"{folder}/classes"), "component").select("node", "class_id")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    found = sets.select("digest", "node", "n_copies").join(classes, "node", "left").join(counts, "node", "left")
-    found = found.select("digest", F.coalesce("component", "node").alias("class_id"), "n_links", "n_copies")
+    found = sets.select("digest", "node", "doc_id", "n_copies").join(classes, "node", "left").join(counts, "node", "left")
+    found = found.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links", "n_copies")
     with_words = signed.select("doc_id", "digest").join(found, "digest").drop("digest")
     no_words = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)) | F.col("doc_id").isNull())
     alone = no_words.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).alias("n_links"), F.lit(1).alias("n_copies"))
@@ -186,7 +190,9 @@ def _components(links: DataFrame, to: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that are near copies of one with a smaller id.
 
-    Rows that share an id are one document, which stays or goes as a whole.
+    Rows that share an id are one document, which stays or goes as a whole: it
+    goes if each of its texts has such a copy, so that no text is lost.
     """
-    copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("copy"))
+    copies = copies.where("copy").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

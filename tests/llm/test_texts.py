@@ -227,6 +227,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_two_texts_with_one_id(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(100)) for name in "abc")
+    texts = [(1, a), (1, b), (2, a + " x"), (3, b + " x"), (5, a + " y"), (5, c), (6, c + " x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = Counter(tuple(r) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == Counter([(1, 1, 2, 1), (1, 1, 1, 1), (2, 1, 2, 1), (3, 1, 1, 1), (5, 1, 2, 1), (5, 5, 1, 1), (6, 5, 1, 1)])
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted(map(tuple, kept)) == [(1, a), (1, b), (5, a + " y"), (5, c)]
+
+
 def test_repeated_lines(spark, odd, empty):
     line = "one two three four five six seven eight nine ten eleven"
     texts = [
