@@ -24,6 +24,7 @@ from pitchstar.llm import (
     quality,
     repeats,
     secrets,
+    source_mix,
     url_filter,
 )
 from pitchstar.session import new_work_folder
@@ -115,3 +116,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     found = language.identify(docs, language.train(docs.where(~held_out)))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the sources' target weights; how many words the mix takes of each document."""
+    return source_mix.words_taken(source_mix.mix(_table(spark, folder, "documents")))
