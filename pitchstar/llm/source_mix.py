@@ -97,9 +97,11 @@ def _slots(sources: DataFrame, slot_words: int) -> DataFrame:
     )
     through = F.sum("slots").over(Window.orderBy("number"))
     needed = needed.select("*", (through - F.col("slots")).alias("first"), through.alias("end")).where("slots > 0")
-    bits = max(1, int(needed.agg(F.coalesce(F.max("end"), F.lit(0))).first()[0]).bit_length())
+    total = needed.agg(F.coalesce(F.max("end"), F.lit(0))).first()[0]
+    bits = max(1, total.bit_length())
     needed = needed.withColumns({"below_first": _below(F.col("first"), bits), "below_end": _below(F.col("end"), bits)})
-    runs = needed.select("*", F.explode(F.sequence("first", F.col("end") - 1, F.lit(RUN))).alias("run")).repartition("number", "run")
+    runs = needed.select("*", F.explode(F.sequence("first", F.col("end") - 1, F.lit(RUN))).alias("run"))
+    runs = runs.repartition(total // (16 * RUN) + 1, "number", "run")
     points = runs.select("*", F.explode(F.sequence("run", F.least(F.col("run") + RUN, "end") - 1)).alias("point"))
     placed = points.withColumn("slot", _reversed(F.col("point"), bits))
     ranked = placed.withColumn("rank", _earlier(F.col("slot"), "below_end") - _earlier(F.col("slot"), "below_first"))
@@ -159,7 +161,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, at_most: int = AT_M
     blocks = placed.select("*", F.explode(spans).alias("block"))
     begin = F.greatest("start", F.col("block") * slot_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * slot_words, "until")
-    pieces = blocks.join(_slots(sources, slot_words), ["number", "block"]).where(end > begin).select(
+    # Stored, because the plan would take what the few sources list for a small table and broadcast it.
+    slots = stored(_slots(sources, slot_words), "slots")
+    pieces = blocks.join(slots, ["number", "block"]).where(end > begin).select(
         "slot", "doc_id", "source", "size", "copy", (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words")
     )
     return Mix(documents.select("doc_id", "source", "size", each), sources.select("source", "words", "weight", "target"), pieces)
