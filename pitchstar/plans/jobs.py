@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.kickoff import parse_kickoff, valid_rows, with_validation
-from pitchstar.operators import aliases, analytics, broadcasts, estimates, graph, page_reports, quality, repair, star
+from pitchstar.operators import (
+    aliases,
+    analytics,
+    broadcasts,
+    estimates,
+    graph,
+    page_reports,
+    quality,
+    repair,
+    resolver,
+    star,
+)
 from pitchstar.plans import deliveries, loads
 from pitchstar.schemas import STAGING_COLUMNS
 from pitchstar.session import new_work_folder
@@ -403,6 +414,36 @@ def star_repair(spark: SparkSession, folder: str) -> DataFrame:
 # Broadcast logs.
 
 
-def tv_log_matches(spark: SparkSession, folder: str) -> DataFrame:
+def _log(spark: SparkSession, folder: str):
     log, labels = (warehouse.read_table(spark, folder, name) for name in ("tv_log", "name_labels"))
-    return broadcasts.live_matches(log, labels, warehouse.teams(spark, folder), warehouse.matches(spark, folder))
+    return log, labels, warehouse.teams(spark, folder), warehouse.matches(spark, folder)
+
+
+def tv_log_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return broadcasts.live_matches(*_log(spark, folder))
+
+
+def broadcast_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    return broadcasts.repeated_matches(*_log(spark, folder))
+
+
+def spelling_resolver(spark: SparkSession, folder: str) -> DataFrame:
+    resolved = resolver.resolve_spellings(resolver.learn_spellings(*_log(spark, folder)))
+    return resolved.select("channel", "spelling", "team_id")
+
+
+def spelling_resolver_score(spark: SparkSession, folder: str) -> DataFrame:
+    log, labels, teams, events = _log(spark, folder)
+    resolved = resolver.resolve_spellings(resolver.learn_spellings(log, labels, teams, events))
+    return resolver.held_out_score(resolved, labels, teams)
+
+
+def tv_log_recognition(spark: SparkSession, folder: str) -> DataFrame:
+    log, labels, teams, events = _log(spark, folder)
+    return resolver.recognise(log, events, resolver.learn_spellings(log, labels, teams, events))
+
+
+def tv_log_recognition_score(spark: SparkSession, folder: str) -> DataFrame:
+    log, labels, teams, events = tables = _log(spark, folder)
+    recognised = resolver.recognise(log, events, resolver.learn_spellings(*tables))
+    return resolver.recognition_score(recognised, broadcasts.live_matches(*tables), broadcasts.repeated_matches(*tables), log, events)
