@@ -18,6 +18,7 @@ from pitchstar.operators import (
     broadcasts,
     estimates,
     graph,
+    history,
     page_reports,
     quality,
     repair,
@@ -219,6 +220,10 @@ def late_match_rows(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.late_match_rows(_staged(spark, folder))
 
 
+def star_as_known_at(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return history.listing_spans(_files(spark, folder), as_of)
+
+
 def staging_count(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.staging_count(_files(spark, folder))
 
@@ -427,6 +432,10 @@ def broadcast_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return broadcasts.repeated_matches(*_log(spark, folder))
 
 
+def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return broadcasts.match_coverage(*_log(spark, folder))
+
+
 def spelling_resolver(spark: SparkSession, folder: str) -> DataFrame:
     resolved = resolver.resolve_spellings(resolver.learn_spellings(*_log(spark, folder)))
     return resolved.select("channel", "spelling", "team_id")

@@ -95,11 +95,11 @@ def record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Bind six-field records to the staging columns by position."""
+def parse_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Bind six-field records to the staging columns by position; ``keep`` names further columns to take along."""
     parsed = F.from_csv(F.col("line"), STAGING_DDL, CSV_OPTIONS)
     return records.where(F.col("n_fields") == 6).select(
-        "file_name", "line_no", *[parsed[c].alias(c) for c in STAGING_COLUMNS]
+        "file_name", "line_no", *keep, *[parsed[c].alias(c) for c in STAGING_COLUMNS]
     )
 
 
