@@ -145,12 +145,14 @@ def apply_deliveries(star: Star, match_files: DataFrame) -> None:
     grow_dimensions(star, staged(new))
     final = staged(latest)
     batch_id = star.next_batch_id()
-    start = star.first_event_id(batch_id, final.count())
+    found = final.agg(F.count(F.lit(1)).alias("n"), F.min("start_time").alias("first"), F.max("start_time").alias("last")).first()
+    start = star.first_event_id(batch_id, found["n"])
     facts = keyed_facts(final, star.competitions(), star.teams())
     order = ["start_time", "competition_id", "home_id", "away_id", "file_name"]
     star.write_events(dense_index(facts.select(*order), "event_id", start, order=order), batch_id)
     star.mark_batch(batch_id, start)
-    grow_times(star, final)
+    if found["n"]:
+        grow_times(star, final, found["first"], found["last"])
     star.append("file_versions", latest.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 

@@ -19,11 +19,14 @@ from pitchstar.operators import (
     estimates,
     graph,
     history,
+    page_layout,
     page_reports,
     quality,
     repair,
     resolver,
     star,
+    trends,
+    volume,
 )
 from pitchstar.plans import deliveries, loads
 from pitchstar.schemas import STAGING_COLUMNS
@@ -152,6 +155,16 @@ def volume_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.volume_anomaly_days(warehouse.matches(spark, folder))
 
 
+def match_volume_cube(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_folder(spark, 'volume')}/summaries"
+    volume.add_matches(path, *_stored(spark, folder))
+    return volume.volume_cube(spark, path)
+
+
+def feed_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.change_points(warehouse.matches(spark, folder))
+
+
 # Checks of the stored star.
 
 
@@ -285,6 +298,10 @@ def truncated_labels(spark: SparkSession, folder: str) -> DataFrame:
     return page_reports.truncated_labels(_pages(spark, folder))
 
 
+def page_layout_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return page_layout.layout_changes(_pages(spark, folder))
+
+
 def page_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     return page_reports.page_day_counts(_pages(spark, folder))
 

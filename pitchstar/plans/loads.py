@@ -19,7 +19,9 @@ Nothing is collected to the driver except single counts and ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchstar.functions.kickoff import with_validation
@@ -32,9 +34,9 @@ from pitchstar.operators.star import (
 )
 from pitchstar.functions.calendar import calendar_parts, date_spine_between
 from pitchstar.schemas import STAGING_COLUMNS
-from pitchstar.session import checkpoint_root
+from pitchstar.session import checkpoint_root, new_work_folder
 from pitchstar.sources import csv_files, pages
-from pitchstar.sources.warehouse import Star, current_build, new_build, publish
+from pitchstar.sources.warehouse import Star
 
 
 def unseen(keys: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
@@ -64,18 +66,15 @@ def grow_dimensions(star: Star, valid: DataFrame) -> None:
         star.append(name, dimension(fresh, id_col, next_id_after(stored, id_col)))
 
 
-def grow_times(star: Star, valid: DataFrame) -> None:
+def grow_times(star: Star, valid: DataFrame, first: datetime, last: datetime) -> None:
     """Append the batch's kick-off times that ``times`` lacks, with their calendar parts.
 
-    The stored times are first limited to the batch's own time range (two
-    values read from the batch), a literal filter that reaches the scan, so
-    an increment does not compare against the whole history.
+    The stored times are first limited to the batch's own range, ``first`` to
+    ``last``, a literal filter that reaches the scan, so an increment does not
+    compare against the whole history.
     """
     batch_times = valid.select("start_time").distinct()
-    lo, hi = batch_times.agg(F.min("start_time"), F.max("start_time")).first()
-    if lo is None:
-        return
-    stored = star.times().where(F.col("start_time").between(_ntz_literal(lo), _ntz_literal(hi)))
+    stored = star.times().where(F.col("start_time").between(_ntz_literal(first), _ntz_literal(last)))
     new_times = unseen(batch_times, stored, ["start_time"]).select("start_time", *calendar_parts(F.col("start_time")))
     star.append("times", new_times)
 
@@ -88,21 +87,26 @@ def _ntz_literal(value) -> Column:
 def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     """Apply staged rows as batch ``batch_id``; returns the batch's facts with names.
 
-    ``staged`` is read several times, so it should be stored: the staging
-    table, or checkpointed rows. Its columns ``file_name`` and ``line_no``, if
-    any, are kept for quarantined rows.
+    ``staged`` is read and validated once. The checked rows are stored, and
+    each later step reads only the columns that it needs. The columns
+    ``file_name`` and ``line_no``, if any, are kept for quarantined rows.
 
     Safe to repeat with the same ``batch_id``, also after later batches: the
     second run appends no dimension or time row and rewrites the batch's facts
     with the same ids.
     """
-    checked = with_validation(staged)
-    valid = checked.where(F.col("reason").isNull()).select("start_time", *STAGING_COLUMNS)
+    path = f"{new_work_folder(star.spark, 'checked')}/rows"
+    ok, seen = F.col("reason").isNull(), Observation("checked")
+    kickoff = F.when(ok, F.col("start_time"))
+    totals = F.count_if(ok).alias("n"), F.min(kickoff).alias("first"), F.max(kickoff).alias("last")
+    with_validation(staged).observe(seen, *totals).write.parquet(path)
+    checked, found = star.spark.read.parquet(path), seen.get
+    valid = checked.where(ok).select("start_time", *STAGING_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).drop("start_time")
     star.write_batch("quarantine", bad.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     grow_dimensions(star, valid)
-    start = star.first_event_id(batch_id, valid.count())
+    start = star.first_event_id(batch_id, found["n"])
     facts = keyed_facts(valid, star.competitions(), star.teams()).select(
         "start_time", "home_id", "away_id", "competition_id"
     )
@@ -112,7 +116,8 @@ def apply_batch(star: Star, staged: DataFrame, batch_id: int) -> DataFrame:
     numbered = dense_index(facts, "event_id", start, order=order)
     star.write_events(numbered, batch_id)
     star.mark_batch(batch_id, start)
-    grow_times(star, valid)
+    if found["n"]:
+        grow_times(star, valid, found["first"], found["last"])
     return star.named_events(star.batches().where(F.col("batch_id") == batch_id).drop("batch_id"))
 
 
@@ -156,14 +161,14 @@ def csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
 def rebuild_star(spark: SparkSession, match_files: DataFrame, location: str) -> DataFrame:
     """Replace the star at ``location``, if any, by one built anew from the CSV history.
 
-    The new tables are filled beside the old ones and take their place in one
-    step, so readers never see a half-built star. The old tables are no longer
-    part of the star; their files stay until the owner of the folder removes them.
+    Its tables are first overwritten with empty ones, so no row of the earlier
+    star is left, however it was written there. A run that fails is started
+    again from the beginning.
     """
-    star = new_build(spark, location)
+    star = Star(spark, location)
+    star.create(replace=True)
     load_lines(star, csv_files.current_lines(match_files))
-    publish(star, location)
-    return current_build(spark, location).named_events()
+    return star.named_events()
 
 
 def truncate_staging(star: Star) -> DataFrame:
@@ -181,8 +186,6 @@ def page_ingest(star: Star, result_pages: DataFrame, first: str, last: str) -> d
     ``rejections``. The extracted rows are counted while they are written
     (``observe``), so the pages are parsed once.
     """
-    from pyspark.sql import Observation
-
     from pitchstar.operators import page_reports
 
     truncate_staging(star)

@@ -24,7 +24,6 @@ Layout of a written star (all Parquet, fixed schemas):
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,30 +107,36 @@ class Star:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def create(self, if_missing: bool = False) -> None:
+    def create(self, if_missing: bool = False, replace: bool = False) -> None:
         """Write the empty tables.
 
         Fails if a table already exists in this folder, unless ``if_missing``,
-        which keeps existing tables (a restarted stream reuses its star).
+        which keeps existing tables (a restarted stream reuses its star), or
+        ``replace``, which empties them.
         """
-        mode = "ignore" if if_missing else "errorifexists"
-        self.spark.createDataFrame([], STAGED).write.mode(mode).parquet(self.path("staging"))
-        for name, schema in [("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES)]:
-            self.spark.createDataFrame([], schema).write.mode(mode).parquet(self.path(name))
-        self.spark.createDataFrame([], EVENTS_WRITTEN).write.mode(mode).partitionBy("batch_id").parquet(
-            self.path("events")
-        )
-        self.spark.createDataFrame([], FILE_VERSIONS).write.mode(mode).parquet(self.path("file_versions"))
-        self.spark.createDataFrame([], QUARANTINE).write.mode(mode).partitionBy("batch_id").parquet(
-            self.path("quarantine")
-        )
-        marks = self.spark.createDataFrame([], ID_MARKS)
+        mode = "overwrite" if replace else "ignore" if if_missing else "errorifexists"
+
+        def write(name: str, rows: DataFrame, *partitions: str) -> None:
+            # Static, because a session may be set to replace only the partitions that are written.
+            writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partitions).parquet(self.path(name))
+
+        def empty(schema: StructType) -> DataFrame:
+            return self.spark.createDataFrame([], schema)
+
+        for name, schema in [
+            ("staging", STAGED), ("competitions", COMPETITIONS), ("teams", TEAMS), ("times", TIMES), ("file_versions", FILE_VERSIONS)
+        ]:
+            write(name, empty(schema))
+        write("events", empty(EVENTS_WRITTEN), "batch_id")
+        write("quarantine", empty(QUARANTINE), "batch_id")
+        marks = empty(ID_MARKS)
         if self.snapshot:
             marks = matches(self.spark, self.snapshot).agg(
                 F.lit(0).cast("long").alias("first_id"),
                 F.coalesce(F.max("event_id") + 1, F.lit(0)).cast("long").alias("next_id"),
             ).withColumn("batch_id", F.lit(SNAPSHOT_BATCH).cast("long"))
-        marks.write.mode(mode).partitionBy("batch_id").parquet(self.path("id_marks"))
+        write("id_marks", marks, "batch_id")
 
     def competitions(self) -> DataFrame:
         own = self._read("competitions", COMPETITIONS)
@@ -250,27 +255,3 @@ class Star:
         h = t.select(F.col("team_id").alias("home_id"), F.col("name").alias("home"))
         a = t.select(F.col("team_id").alias("away_id"), F.col("name").alias("away"))
         return ev.join(c, "competition_id").join(h, "home_id").join(a, "away_id").select(*NAMED_EVENT_COLUMNS)
-
-
-BUILDS = StructType([StructField("number", LongType(), False), StructField("folder", StringType(), False)])
-
-
-def new_build(spark: SparkSession, location: str) -> Star:
-    """An empty star in a new folder below ``location``; readers don't see it before :func:`publish`."""
-    star = Star(spark, f"{location.rstrip('/')}/build-{uuid.uuid4().hex[:12]}")
-    star.create()
-    return star
-
-
-def publish(star: Star, location: str) -> None:
-    """Make ``star`` the one that :func:`current_build` finds at ``location``."""
-    path = f"{location.rstrip('/')}/builds"
-    star.spark.createDataFrame([], BUILDS).write.mode("ignore").parquet(path)
-    last = star.spark.read.schema(BUILDS).parquet(path).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
-    star.spark.createDataFrame([(last + 1, star.root)], BUILDS).write.mode("append").parquet(path)
-
-
-def current_build(spark: SparkSession, location: str) -> Star:
-    """The star published last at ``location``."""
-    builds = spark.read.schema(BUILDS).parquet(f"{location.rstrip('/')}/builds")
-    return Star(spark, builds.agg(F.max_by("folder", "number")).first()[0])

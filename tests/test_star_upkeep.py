@@ -145,12 +145,21 @@ def test_rebuild_leaves_nothing_of_the_earlier_star(spark):
     location = new_work_folder(spark, "test-rebuild")
     old = spark.createDataFrame(_delivery("20220103_01.csv", 1, "Norland,Cup,12:00,A,B,20220103"), MATCH_FILES)
     new = spark.createDataFrame(_delivery("20220103_01.csv", 1, "Norland,Cup,12:00,C,D,20220103"), MATCH_FILES)
-    loads.rebuild_star(spark, old, location)
-    loads.rebuild_star(spark, new, location)
-    star = warehouse.current_build(spark, location)
+    assert loads.historical_load(spark, old, location).count() == 1
+    star = warehouse.Star(spark, location)
+    loads.apply_batch(star, star.staged_rows(), 7)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        loads.rebuild_star(spark, new, location)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    for table in ("competitions", "teams", "times", "events", "staging"):
+        assert "A" not in str(spark.read.parquet(f"{location}/{table}").collect())
+    assert spark.read.parquet(f"{location}/events").count() == 1
     assert _rows(star.teams().select("team_id", "name")) == [(0, "C"), (1, "D")]
     assert _rows(star.named_events().select("event_id", "home")) == [(0, "C")]
     assert loads.rebuild_star(spark, new.limit(0), location).count() == 0
+    assert spark.read.parquet(f"{location}/teams").count() == 0
 
 
 def _write(folder, name, text):
