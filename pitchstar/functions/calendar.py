@@ -56,19 +56,6 @@ def season_of(ts: Column) -> Column:
     return F.when(F.month(ts) >= 7, F.year(ts)).otherwise(F.year(ts) - 1).cast("int")
 
 
-def date_spine(spark, start, end, col: str = "day"):
-    """One row per day of the inclusive range [start, end]; empty when start > end.
-
-    ``start`` and ``end`` are ISO date strings. The range is generated by a
-    single ``sequence`` over two literals, so it costs nothing to plan.
-    """
-    s = F.to_date(F.lit(start))
-    e = F.to_date(F.lit(end))
-    return spark.range(1).select(
-        F.explode(F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))).alias(col)
-    )
-
-
 def date_spine_between(bounds, lo: str, hi: str, col: str = "day"):
     """Explode each row's inclusive [lo, hi] date range of a bounds DataFrame into days."""
     return bounds.select(
