@@ -61,6 +61,21 @@ def tiles(item_seeds: list[int], doc_seeds: list[int], least: int = WORDS) -> li
     return out
 
 
+def ends_of_runs(places: list[int], most: int) -> list[int]:
+    """Of ascending places, those within ``most`` of the begin or end of a run of successive ones.
+
+    Where a text repeats one word, a passage that fits inside the run fits at
+    its begin as well, and one that reaches beyond it lies at an end.
+    """
+    if len(places) <= 2 * most:
+        return places
+    at = np.asarray(places)
+    begins = np.flatnonzero(np.diff(at, prepend=at[0] - 2) != 1)
+    lengths = np.diff(np.append(begins, len(at)))
+    after = np.arange(len(at)) - np.repeat(begins, lengths)
+    return at[(after < most) | (np.repeat(lengths, lengths) - after <= most)].tolist()
+
+
 def _seeds(table: DataFrame, filter_bits: np.ndarray | None = None) -> DataFrame:
     """(id, text_key, words, seed, places) per distinct window of each text of (id, text_key, text)."""
     sent = None if filter_bits is None else table.sparkSession.sparkContext.broadcast(filter_bits)  # of fixed size
@@ -137,7 +152,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                pairs = [(i, d) for seed in row.pop("seeds") for i in seed["item_places"] for d in seed["places"]]
+                most = 2 * row["item_words"]
+                seeds = [(seed["item_places"], ends_of_runs(seed["places"], most)) for seed in row.pop("seeds")]
+                pairs = [(i, d) for of_item, of_doc in seeds for i in of_item for d in of_doc]
                 marked = tiles(*zip(*pairs))
                 row["covered_words"] = sum(length for *_, length in marked)
                 row["tiles"] = [{"item": i, "doc": d, "length": n} for i, d, n in marked]
