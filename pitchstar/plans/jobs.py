@@ -464,6 +464,11 @@ def spelling_resolver_score(spark: SparkSession, folder: str) -> DataFrame:
     return resolver.held_out_score(resolved, labels, teams)
 
 
+def learned_alternative_names(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _log(spark, folder)
+    return resolver.with_alternative_names(tables[2], resolver.learn_spellings(*tables))
+
+
 def tv_log_recognition(spark: SparkSession, folder: str) -> DataFrame:
     log, labels, teams, events = _log(spark, folder)
     return resolver.recognise(log, events, resolver.learn_spellings(log, labels, teams, events))

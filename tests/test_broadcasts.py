@@ -82,6 +82,9 @@ def test_spelling_follows_from_the_matches_on_air(spark):
     assert {(r["channel"], r["spelling"]): r["team_id"] for r in resolved.collect()} == {
         ("c", "zed"): 3, ("c", "nobody"): 1, ("other", "zed"): None
     }
+    # One broadcast is enough for a guess at "Nobody", not for an alternative name.
+    names = {r["name"]: r["alternative_names"] for r in resolver.with_alternative_names(teams, learned).collect()}
+    assert names == {"Alpha": None, "Beta": None, "Gamma": None, "Delta": "zed", "Zeda": None}
     found = {r["log_id"]: (r["kind"], r["event_id"]) for r in resolver.recognise(tables[0], tables[3], learned).collect()}
     assert found == {k: ("live", k) for k in range(9)} | {50: ("live", 1), 51: ("unknown", None), 52: ("repeat", 2)}
     # The held-out label, made up to be wrong here, is used for the score alone.
