@@ -62,12 +62,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.least("label", F.coalesce("_via", "label")).alias("label")
         )
         # Jump: a node takes its label's label.
-        # Only labels in use are looked up: towards the end these are few, so Spark
-        # broadcasts them and the nodes of one large component stay spread out.
+        # Only labels in use are looked up. Joined by their complements, they are shuffled once
+        # more: Spark can then broadcast them if they turn out few, or split a label that many
+        # nodes have, so the nodes of one large component stay spread out.
         used = spread.select(F.col("label").alias("_p")).distinct()
         parent = used.join(spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl")), "_p")
         jumped = (
-            spread.join(parent, spread["label"] == parent["_p"], "left")
+            spread.join(parent, F.bitwise_not(spread["label"]) == F.bitwise_not(parent["_p"]), "left")
             .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
             .checkpoint(eager=True)
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for the tables of one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to ``path`` as Parquet and read again.
+
+    This cuts the lineage. It also lets Spark split a common key when keys are
+    joined with their own counts: counts that come straight from the grouping
+    bind all rows of a key to the task that counted them.
+    """
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
