@@ -1,13 +1,14 @@
 """Removing every byte that lies in a long string found elsewhere in the corpus.
 
-Strings of 400 bytes are compared by a radix sort of suffixes, most significant
-digit first, that stops at that depth. Suffixes that share a digit go on to the
-next pass together, and one that is left alone drops out. After the last pass
-equal groups are exactly the repeated strings.
+Strings of 400 bytes that start at every byte are grouped in three passes.
+Those that share a key go on to the next pass together, and one that is left
+alone drops out. After the last pass equal groups are exactly the repeated
+strings. Suffixes are not put in order: a sort by their leading bytes would
+shuffle a row per byte of text.
 
 Neighbouring suffixes are handled as one piece as long as they can be:
 
-- The first digit of a suffix is the 64-byte gram with the lowest hash in its
+- The first key of a suffix is the 64-byte gram with the lowest hash in its
   400 bytes, and the distance to it. Over a hundred neighbours share that gram
   on average, so a pass starts with one row for all of them.
 - A piece whose whole text occurs twice is repeated as a whole. Its copies are
