@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchstar.session import new_work_folder
+from pitchstar.session import new_work_folder, stored
 
 LEAST_WORDS = 3  # shorter lines carry too little to be called copies
 NEAR_WORDS = 10  # from this length on, one word may differ
@@ -102,15 +102,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     white space do not count. Lines of under three words never repeat. Null
     texts have no lines, and null ids come last.
     """
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "lines")
+    folder = new_work_folder(docs.sparkSession, "lines")
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        return stored(table, f"{folder}/{name}")
 
-    lines = stored(_lines(docs), "lines")
-    texts = stored(
+    lines = kept(_lines(docs), "lines")
+    texts = kept(
         lines.groupBy("line", "halves").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")), "texts"
     )
 
@@ -121,12 +119,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     candidates = near.join(docs.select(*_keys(), "text"), ["doc", "text_key"]).select(
         "line", "first", _words(F.get(F.split("text", "\n"), F.col("line_no"))).alias("words")
     )
-    candidates = stored(candidates.dropDuplicates(["line"]), "candidates")
+    candidates = kept(candidates.dropDuplicates(["line"]), "candidates")
 
     # Of each key that several lines have: the earliest with a variant of that key, and the earliest that is it.
-    variants = stored(_variants(candidates), "variants")
+    variants = kept(_variants(candidates), "variants")
     several = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    linked = stored(variants.join(several, "key").join(candidates.select("line", "first"), "line"), "linked")
+    linked = kept(variants.join(several, "key").join(candidates.select("line", "first"), "line"), "linked")
     place = F.struct("first", "line")
     groups = linked.groupBy("key").agg(
         F.min(F.when(F.col("whole").isNull(), place)).alias("changed"),
@@ -140,7 +138,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     checked = pairs.join(words, "line").join(words.select(F.col("line").alias("to"), F.col("words").alias("to_words")), "to")
     checked = checked.where(_one_word_apart("words", "to_words")).select("line", F.lit(True).alias("near")).distinct()
 
-    again = texts.join(checked, "line", "left").where("n > 1 or near").select("line", "first", "near")
+    again = kept(texts.join(checked, "line", "left").where("n > 1 or near").select("line", "first", "near"), "again")
     return lines.join(again, "line").where(F.col("near") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 
