@@ -19,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchstar.session import new_work_folder, stored
+
 
 class Rule(NamedTuple):
     """Decides urls of a host and its subdomains whose path starts with ``path``."""
@@ -110,10 +112,15 @@ def url_verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     paths = urls.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
     )
+    # Everything below needs only these counts, so the pages are read twice: here and for their verdicts.
+    folder = new_work_folder(pages.sparkSession, "urls")
+    paths = stored(paths, f"{folder}/paths")
     totals = paths.agg(F.sum("labels"), F.sum("blocked")).first()
     overall = totals[1] / totals[0] if totals[0] else 0.0
     templates = paths.join(_templates(paths), ["host", "shape"], "left")
-    templates = templates.withColumn("template", F.coalesce("template", F.array().cast("array<string>")))
+    templates = stored(
+        templates.withColumn("template", F.coalesce("template", F.array().cast("array<string>"))), f"{folder}/templates"
+    )
     counts = templates.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
     judged = templates.select("host", "shape", "template").join(_rejected(counts, overall), ["host", "template"])
     found = urls.join(judged.select("host", "shape", "rejected"), ["host", "shape"])
