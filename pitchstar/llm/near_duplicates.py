@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pitchstar.llm.shingles import mixed, word_ngrams
 from pitchstar.operators.graph import connected_components
-from pitchstar.session import new_work_folder
+from pitchstar.session import new_work_folder, stored
 
 SIMILARITY = 0.8
 RECALL = 0.999  # of pairs right at the threshold; more similar pairs are found more surely
@@ -125,24 +125,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     A text without words, or a row without id, is in no group: its class_id is
     its own id. ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "near-duplicates")
-    signatures(docs.where("doc_id is not null"), *bands_and_rows(similarity, recall)).write.parquet(f"{folder}/signatures")
-    signed = spark.read.parquet(f"{folder}/signatures")
+    folder = new_work_folder(docs.sparkSession, "near-duplicates")
+    signed = stored(signatures(docs.where("doc_id is not null"), *bands_and_rows(similarity, recall)), f"{folder}/signatures")
     sets = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands")
     )
     # Sets get numbers of their own, because one doc_id may stand for several texts. Stored, they stay the same.
-    sets = sets.withColumn("node", F.monotonically_increasing_id())
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), f"{folder}/sets")
 
     banded = sets.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    near = banded.join(buckets, "band").where("node != first").select("node", "first").distinct()
+    near = banded.join(stored(buckets, f"{folder}/buckets"), "band").where("node != first").select("node", "first").distinct()
     groups = _components(near, "first").withColumnRenamed("component", "candidates")
     sizes = groups.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "candidates").join(sets.select("node", "doc_id", "digest"), "node")
+    members = groups.join(stored(sizes, f"{folder}/sizes"), "candidates").join(sets.select("node", "doc_id", "digest"), "node")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,13 +158,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     full = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tasks = ["candidates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     compared = full.select(*tasks, "node", "block", "grams").groupBy("candidates", "low", "high")
-    compared.applyInPandas(_compare(similarity), "node long, label long, n_links long").write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = stored(compared.applyInPandas(_compare(similarity), "node long, label long, n_links long"), f"{folder}/links")
 
     classes = _components(links.where("node != label").select("node", "label").distinct(), "label")
     firsts = classes.join(sets.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    firsts.write.parquet(f"{folder}/classes")
-    classes = classes.join(spark.read.parquet(f"{folder}/classes"), "component").select("node", "class_id")
+    classes = classes.join(stored(firsts, f"{folder}/classes"), "component").select("node", "class_id")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = sets.select("digest", "node", "doc_id", "n_copies").join(classes, "node", "left").join(counts, "node", "left")
     found = found.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links", "n_copies")
