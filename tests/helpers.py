@@ -43,3 +43,22 @@ def sort_key(row):
 
 def same_multiset(a, b):
     return sorted(a, key=sort_key) == sorted(b, key=sort_key)
+
+
+def most_joined_rows(df):
+    """Runs ``df`` and gives the number of rows that its largest join made."""
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan that ran is not the one shown
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    most, nodes = 0, [plan]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+        if "Join" in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+    return most

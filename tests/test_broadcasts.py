@@ -9,6 +9,8 @@ from pitchstar.operators import broadcasts, resolver
 from pitchstar.operators.asof import with_latest
 from pitchstar.plans import jobs
 
+from helpers import most_joined_rows
+
 LOG = "log_id long, channel string, begin_time timestamp_ntz, end_time timestamp_ntz, home string, away string"
 TEAMS = "team_id long, name string, country string, alternative_names string"
 LABELS = "label_id long, team_id long, written string, same_club boolean, held_out boolean"
@@ -68,6 +70,23 @@ def test_every_entry_is_live_or_a_repeat(spark, data_dir):
     assert len(live) + len(repeats) == spark.read.parquet(f"{folder}/tv_log.parquet").count()
 
 
+@pytest.fixture(scope="module")
+def short_forms(spark):
+    """300 clubs that a channel may all call "ath", each playing its own opponent on the same afternoon."""
+    n = 300
+    teams = [(k, f"Athletic {k}", "X", None) for k in range(n)] + [(n + k, f"Rival {k}", "X", None) for k in range(n)]
+    events = [(k, at(1, 15), k, n + k, 0) for k in range(n)]
+    labels = [(k, k, "Ath", True, False) for k in range(n)]
+    log = [(k, "c", at(1 + k % 2, 15), at(1 + k % 2, 17), "ATH", f"Rival {k}") for k in range(n)]
+    return [spark.createDataFrame(*table) for table in ((log, LOG), (labels, LABELS), (teams, TEAMS), (events, EVENTS))]
+
+
+def test_short_forms_do_not_multiply_the_log(short_forms):
+    live = broadcasts.live_matches(*short_forms)
+    assert {r["log_id"]: r["event_id"] for r in live.collect()} == {k: None if k % 2 else k for k in range(300)}
+    assert most_joined_rows(live) <= 1200
+
+
 def test_spelling_follows_from_the_matches_on_air(spark):
     # Channel c writes "Zed" for Delta: nothing in the name tells, but Delta played whenever Zed was on.
     teams = spark.createDataFrame([(k, name, "X", None) for k, name in enumerate(["Alpha", "Beta", "Gamma", "Delta", "Zeda"])], TEAMS)
