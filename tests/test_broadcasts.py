@@ -82,9 +82,10 @@ def short_forms(spark):
 
 
 def test_short_forms_do_not_multiply_the_log(short_forms):
-    live = broadcasts.live_matches(*short_forms)
+    live, repeats = broadcasts.live_matches(*short_forms), broadcasts.repeated_matches(*short_forms)
     assert {r["log_id"]: r["event_id"] for r in live.collect()} == {k: None if k % 2 else k for k in range(300)}
-    assert most_joined_rows(live) <= 1200
+    assert {r["log_id"]: r["event_id"] for r in repeats.collect()} == {k: k for k in range(1, 300, 2)}
+    assert most_joined_rows(live) <= 1200 and most_joined_rows(repeats) <= 1200
 
 
 def test_spelling_follows_from_the_matches_on_air(spark):
