@@ -88,6 +88,15 @@ def test_short_forms_do_not_multiply_the_log(short_forms):
     assert most_joined_rows(live) <= 1200 and most_joined_rows(repeats) <= 1200
 
 
+def test_short_forms_narrow_candidates_with_the_name(spark, short_forms):
+    log, labels, teams, events = short_forms
+    slips = log.withColumn("away", F.regexp_replace("away", "Rival", "Rivl"))
+    learned = resolver.learn_spellings(slips, labels, teams, events)
+    assert learned.learned.count() == 300  # not 300 candidates for each of the 300 spellings
+    resolved = resolver.resolve_spellings(learned).collect()
+    assert {r["spelling"]: r["team_id"] for r in resolved} == {f"rivl {k}": 300 + k for k in range(300)}
+
+
 def test_spelling_follows_from_the_matches_on_air(spark):
     # Channel c writes "Zed" for Delta: nothing in the name tells, but Delta played whenever Zed was on.
     teams = spark.createDataFrame([(k, name, "X", None) for k, name in enumerate(["Alpha", "Beta", "Gamma", "Delta", "Zeda"])], TEAMS)
