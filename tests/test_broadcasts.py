@@ -95,6 +95,9 @@ def test_short_forms_narrow_candidates_with_the_name(spark, short_forms):
     assert learned.learned.count() == 300  # not 300 candidates for each of the 300 spellings
     resolved = resolver.resolve_spellings(learned).collect()
     assert {r["spelling"]: r["team_id"] for r in resolved} == {f"rivl {k}": 300 + k for k in range(300)}
+    recognised = resolver.recognise(slips, events, learned)
+    assert {r["log_id"]: (r["kind"], r["event_id"]) for r in recognised.collect()} == {k: ("repeat" if k % 2 else "live", k) for k in range(300)}
+    assert most_joined_rows(recognised) <= 1200
 
 
 def test_spelling_follows_from_the_matches_on_air(spark):
