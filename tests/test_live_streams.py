@@ -152,6 +152,20 @@ def test_live_pairs_appear_once_both_rows_have_come(spark, data_dir, tmp_path):
         assert kept.agg(F.min(F.col("value")[begins])).first()[0] > dt.datetime(2017, 12, 29)
 
 
+def test_short_forms_are_not_kept_for_every_team(spark, tmp_path):
+    # 50 clubs may be meant by "ath"; the state holds each broadcast once.
+    teams = [(k, f"Athletic {k}", "X", None) for k in range(50)] + [(50, "Rival", "X", None)]
+    labels = [(k, k, "Ath", True, False) for k in range(50)]
+    log = [(k, "c", at(1, 15), at(1, 17), "ATH", "Rival") for k in range(50)]
+    land(spark, log, live.TV_LOG, f"{tmp_path}/log", 0)
+    land(spark, [(7, at(1, 15), 7, 50, 0)], "event_id long, start_time timestamp_ntz, home_id long, away_id long, competition_id long", f"{tmp_path}/matches", 0)
+    teams = spark.createDataFrame(teams, "team_id long, name string, country string, alternative_names string")
+    labels = spark.createDataFrame(labels, "label_id long, team_id long, written string, same_club boolean, held_out boolean")
+    found = live.run_live_now(spark, f"{tmp_path}/log", f"{tmp_path}/matches", labels, teams, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted((r["log_id"], r["event_id"]) for r in found.collect()) == [(k, 7) for k in range(50)]
+    assert spark.read.format("statestore").option("joinSide", "left").load(f"{tmp_path}/checkpoint").count() <= 50
+
+
 def test_coverage_is_the_union_of_broadcasts(spark):
     teams = spark.createDataFrame([(1, "A", "X", None), (2, "B", "X", None)], "team_id long, name string, country string, alternative_names string")
     events = spark.createDataFrame([(k, at(k, 15), 1, 2, 0) for k in (1, 2)], "event_id long, start_time timestamp_ntz, home_id long, away_id long, competition_id long")
