@@ -17,3 +17,12 @@ def test_orphans_one_row_per_broken_reference_including_null(spark):
     teams = spark.createDataFrame([(10, "T", "X", None), (11, "U", "X", None)], TEAMS)
     got = sorted(tuple(r) for r in orphan_matches(events, comps, teams).collect())
     assert got == [(1, "away_id", None), (2, "competition_id", 6), (3, "away_id", 98), (3, "home_id", 99)]
+
+
+def test_references_are_grouped_before_they_are_compared(spark):
+    # An anti-join with the dimensions would sort every fact of a frequent competition in one task.
+    events = spark.createDataFrame([(k, dt.datetime(2020, 1, 1), 1, 2, 5) for k in range(10)], FACTS)
+    comps, teams = spark.createDataFrame([], COMPETITIONS), spark.createDataFrame([(1, "T", "X", None)], TEAMS)
+    found = orphan_matches(events, comps, teams)
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted((k, *ref) for k in range(10) for ref in [("away_id", 2), ("competition_id", 5)])
