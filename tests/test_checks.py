@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pitchstar.operators.quality import orphan_matches
+from pitchstar.operators.quality import orphan_matches, warehouse_audit
 from pitchstar.schemas import COMPETITIONS, TEAMS
 
 FACTS = "event_id bigint, start_time timestamp_ntz, home_id bigint, away_id bigint, competition_id bigint"
@@ -26,3 +26,11 @@ def test_references_are_grouped_before_they_are_compared(spark):
     found = orphan_matches(events, comps, teams)
     assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, found.collect())) == sorted((k, *ref) for k in range(10) for ref in [("away_id", 2), ("competition_id", 5)])
+
+
+def test_ids_are_counted_in_as_many_tasks_as_set(spark):
+    # Spark may merge the parts of any other shuffle, and ids compress to next to nothing.
+    events = spark.createDataFrame([(1, dt.datetime(2020, 1, 1), 1, 1, 5)] * 2, FACTS)
+    audit = warehouse_audit(events, spark.createDataFrame([(5, "A", "X", None)], COMPETITIONS), spark.createDataFrame([(1, "T", "X", None)], TEAMS))
+    assert [tuple(r) for r in audit.collect()] == [("duplicate_id", "events", "event_id", "1", 2)]
+    assert "REPARTITION_BY_NUM" in audit._jdf.queryExecution().executedPlan().toString()
