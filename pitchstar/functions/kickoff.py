@@ -65,8 +65,12 @@ def invalid_reason(prefix: str = "") -> Column:
 
 def with_validation(df, prefix: str = ""):
     """Add ``start_time`` and ``reason`` (NULL when valid) to staged rows."""
+    # A kick-off is only found when date and time are right, so most rows need no further look at either.
+    broken = F.col("start_time").isNull()
+    for c in STAGING_COLUMNS:
+        broken = broken | F.col(prefix + c).isNull()
     return df.withColumn("start_time", parse_kickoff(F.col(prefix + "date"), F.col(prefix + "time"))).withColumn(
-        "reason", invalid_reason(prefix)
+        "reason", F.when(broken, invalid_reason(prefix))
     )
 
 

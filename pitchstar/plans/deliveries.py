@@ -136,14 +136,11 @@ def apply_deliveries(star: Star, match_files: DataFrame) -> None:
     if new.isEmpty():
         return
     latest = new.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    lines = csv_files.distinct_deliveries(match_files)
+    lines = csv_files.distinct_deliveries(match_files.join(new, ["file_name", "arrived_at"], "left_semi"))
+    staged = valid_rows(csv_files.parse_records(csv_files.record_lines(lines), "arrived_at")).checkpoint(eager=True)
 
-    def staged(chosen: DataFrame) -> DataFrame:
-        rows = csv_files.staged_rows_of(lines.join(chosen, ["file_name", "arrived_at"], "left_semi"))
-        return valid_rows(rows).checkpoint(eager=True)
-
-    grow_dimensions(star, staged(new))
-    final = staged(latest)
+    grow_dimensions(star, staged)
+    final = staged.join(latest, ["file_name", "arrived_at"], "left_semi")
     batch_id = star.next_batch_id()
     found = final.agg(F.count(F.lit(1)).alias("n"), F.min("start_time").alias("first"), F.max("start_time").alias("last")).first()
     start = star.first_event_id(batch_id, found["n"])

@@ -96,11 +96,14 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, *keep: str) -> DataFrame:
-    """Bind six-field records to the staging columns by position; ``keep`` names further columns to take along."""
+    """Bind six-field records to the staging columns by position; ``keep`` names further columns to take along.
+
+    The parsed record is unpacked with ``inline``. Picked from it one by one,
+    the fields would be put into every later condition on them, and the line
+    parsed again for each, even for rows that a join is about to drop.
+    """
     parsed = F.from_csv(F.col("line"), STAGING_DDL, CSV_OPTIONS)
-    return records.where(F.col("n_fields") == 6).select(
-        "file_name", "line_no", *keep, *[parsed[c].alias(c) for c in STAGING_COLUMNS]
-    )
+    return records.where(F.col("n_fields") == 6).select("file_name", "line_no", *keep, F.inline(F.array(parsed)))
 
 
 def staged_rows(match_files: DataFrame) -> DataFrame:
