@@ -34,7 +34,7 @@ from pitchstar.operators.star import (
 )
 from pitchstar.functions.calendar import calendar_parts, date_spine_between
 from pitchstar.schemas import STAGING_COLUMNS
-from pitchstar.session import checkpoint_root, new_work_folder
+from pitchstar.session import checkpoint_root, new_work_folder, stored
 from pitchstar.sources import csv_files, pages
 from pitchstar.sources.warehouse import Star
 
@@ -330,9 +330,10 @@ def load_equivalence_check(spark: SparkSession, match_files: DataFrame, root: st
     from pitchstar.functions.calendar import file_day
 
     cut = F.to_date(F.lit(cutoff), "yyyyMMdd")
-    day = file_day(F.col("file_name"))
-    early = match_files.where(day < cut)
-    late = match_files.where(~(day < cut) | day.isNull())
+    # The day is read from each file's name once, not for each of its lines.
+    names = stored(match_files.select("file_name").distinct(), f"{root}/file-names")
+    before = names.where(file_day(F.col("file_name")) < cut)
+    early, late = (match_files.join(before, "file_name", how) for how in ("left_semi", "left_anti"))
     historical_load(spark, early, f"{root}/a")
     star_a = Star(spark, f"{root}/a")
     apply_batch(star_a, csv_files.staged_rows(late).checkpoint(eager=True), 1)
