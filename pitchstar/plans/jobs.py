broadcast_repeats: look up club names once for live matches and repeats

Symptom: broadcast_repeats shuffled 788 MB for 0.04 GB of input and read 15.1 million rows.
Evidence: the plan searched for live matches twice, because the entries without one were not stored before the step that looks for their clubs' matches used them. Both searches also joined every stored match with the spellings of its clubs anew.
Fix: the names in the log are looked up once, per pairing of two clubs; the matches found are stored and serve both the live search and the repeats. Entries without a live match are stored before their earlier matches are sought. tv_log_recognition_score shares the same lookup.
Effect: at 1 GB of input CPU 1482 -> 1118 s, shuffle 8.13 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 358 -> 276 MB; at 6 GB of input CPU 6700 -> 3326 s, shuffle 59.07 -> 32.33 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 7.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 621 -> 470 MB; with hot keys, at 1 GB of input CPU 1604 -> 894 s, shuffle 8.33 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 363 -> 276 MB.

@@ -477,5 +477,6 @@ def tv_log_recognition(spark: SparkSession, folder: str) -> DataFrame:
 def tv_log_recognition_score(spark: SparkSession, folder: str) -> DataFrame:
     log, labels, teams, events = tables = _log(spark, folder)
     recognised = resolver.recognise(log, events, resolver.learn_spellings(*tables))
-    live = stored(broadcasts.live_matches(*tables), f"{new_work_folder(spark, 'live')}/matches")
-    return resolver.recognition_score(recognised, live, broadcasts.repeated_matches(*tables, live=live), log, events)
+    named = broadcasts.logged_pairings(*tables)
+    live = stored(broadcasts.live_matches(*tables, named), f"{new_work_folder(spark, 'live')}/matches")
+    return resolver.recognition_score(recognised, live, broadcasts.repeated_matches(*tables, live, named), log, events)

@@ -62,6 +62,35 @@ def test_repeats_show_the_latest_match_that_was_over(spark, stored):
     }
 
 
+def test_repeats_read_the_stored_matches_twice(spark, stored):
+    teams, events = stored
+    rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(event_id):
+        rows.add(1)
+        return True
+
+    log = spark.createDataFrame([(k, "c", at(k, 16), at(k, 18), "Alpha FC", "Beta FC") for k in (1, 2, 20)], LOG)
+    once = events.where(counted.asNondeterministic()("event_id"))
+    found = broadcasts.repeated_matches(log, spark.createDataFrame([], LABELS), teams, once)
+    assert {r["log_id"]: r["event_id"] for r in found.collect()} == {2: 10, 20: 12}
+    assert rows.value == 2 * events.count()  # once for the pairings, once for their matches
+
+
+def test_repeats_of_odd_rows(spark, stored):
+    teams, events = stored
+    # Made-up rows: an entry logged twice, missing names and times, a match stored twice or without a club or time.
+    twice = (1, "c", at(20), at(20, 2), "Alpha FC", "Beta FC")
+    log = [twice, twice, (2, "c", at(20), None, "Alpha FC", "Beta FC"), (3, "c", None, at(20), "Alpha FC", "Beta FC")]
+    log += [(4, "c", at(20), at(20, 2), "", "Beta FC"), (5, "c", at(20), at(20, 2), None, None), (6, "c", at(9, 15), at(9, 17), "Beta FC", "Alpha FC")]
+    odd = events.union(events).union(spark.createDataFrame([(20, None, 1, 2, 0), (21, at(8), None, 2, 0), (22, at(8), 1, None, 0)], EVENTS))
+    labels = spark.createDataFrame([(1, 1, None, True, True), (2, None, "Beta FC", True, True)], LABELS)
+    found = broadcasts.repeated_matches(spark.createDataFrame(log, LOG), labels, teams, odd).collect()
+    assert sorted((r["log_id"], r["event_id"]) for r in found if r["event_id"]) == [(1, 12)] * 4 + [(2, 12)]
+    assert sorted(r["log_id"] for r in found if r["event_id"] is None) == [3, 4, 5]
+
+
 def test_every_entry_is_live_or_a_repeat(spark, data_dir):
     folder = f"{data_dir}/odd"
     live = {r["log_id"] for r in jobs.tv_log_matches(spark, folder).where("matches > 0").collect()}
