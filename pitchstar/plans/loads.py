@@ -52,18 +52,20 @@ def unseen(keys: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
 
 def grow_dimensions(star: Star, valid: DataFrame) -> None:
     """Append the batch's competitions and teams that the star lacks, numbered above the stored ids."""
-    checkpoint_root(star.spark)
+    folder = new_work_folder(star.spark, "keys")
     for keys, name, id_col in [
         (competition_keys(valid), "competitions", "competition_id"),
         (team_keys(valid), "teams", "team_id"),
     ]:
-        stored = star.competitions() if name == "competitions" else star.teams()
+        known = star.competitions() if name == "competitions" else star.teams()
+        # Stored, because ``unseen`` reads the keys twice: the batch itself is then read once.
+        keys = stored(keys, f"{folder}/{name}")
         # Materialised once, then numbered and appended to the table it was
         # computed from without reading that table again.
-        fresh = unseen(keys, stored, ["name", "country"]).checkpoint(eager=True)
+        fresh = unseen(keys, known, ["name", "country"]).checkpoint(eager=True)
         if fresh.isEmpty():  # as in most increments
             continue
-        star.append(name, dimension(fresh, id_col, next_id_after(stored, id_col)))
+        star.append(name, dimension(fresh, id_col, next_id_after(known, id_col)))
 
 
 def grow_times(star: Star, valid: DataFrame, first: datetime, last: datetime) -> None:
@@ -73,9 +75,9 @@ def grow_times(star: Star, valid: DataFrame, first: datetime, last: datetime) ->
     ``last``, a literal filter that reaches the scan, so an increment does not
     compare against the whole history.
     """
-    batch_times = valid.select("start_time").distinct()
-    stored = star.times().where(F.col("start_time").between(_ntz_literal(first), _ntz_literal(last)))
-    new_times = unseen(batch_times, stored, ["start_time"]).select("start_time", *calendar_parts(F.col("start_time")))
+    batch_times = stored(valid.select("start_time").distinct(), f"{new_work_folder(star.spark, 'keys')}/times")
+    known = star.times().where(F.col("start_time").between(_ntz_literal(first), _ntz_literal(last)))
+    new_times = unseen(batch_times, known, ["start_time"]).select("start_time", *calendar_parts(F.col("start_time")))
     star.append("times", new_times)
 
 
@@ -314,7 +316,9 @@ def end_to_end_refresh(spark: SparkSession, match_files: DataFrame, result_pages
     reports = page_ingest(star, result_pages, first, last)
     apply_batch(star, star.staging(), 1)
     reports = {k: v for k, v in reports.items() if k != "staging"}
-    reports["missing_match_days"] = missing_match_days(star.events())
+    # The days are read twice, the facts once.
+    days = star.events().select(F.to_date("start_time").alias("start_time")).distinct()
+    reports["missing_match_days"] = missing_match_days(stored(days, f"{new_work_folder(spark, 'days')}/match-days"))
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{star.root}/reports/{name}")
     return star.named_events(), reports

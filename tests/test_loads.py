@@ -1,5 +1,6 @@
 """Loads over whole tables: round trips, preserved ids, replays and equivalent load orders."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -19,6 +20,18 @@ def _natural(df):
     return Counter(tuple(r) for r in df.select(*KEY).collect())
 
 
+def _counted(df):
+    """``df`` and an accumulator of the rows that were read of it."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count(value):
+        rows.add(1)
+        return True
+
+    return df.where(count.asNondeterministic()(df.columns[0])), rows
+
+
 def _valid_staged(spark, folder):
     staged = csv_files.staged_rows(warehouse.read_table(spark, folder, "match_files"))
     return valid_rows(staged).select("start_time", "competition", "country", "home", "away")
@@ -66,6 +79,24 @@ def test_replay_equals_single_application(spark, data_dir):
     assert twice == single
 
 
+def test_a_batch_is_read_once_for_each_table_that_it_adds_to(spark):
+    at = dt.datetime(2020, 5, 1, 15)
+    rows = [(at, "X", "Cup", "A", "B"), (at, "X", "Cup", "B", "A"), (at, "Y", "Cup", "A", "C"), (at + dt.timedelta(1), "X", "League", "A", "D")]
+    s = Star(spark, new_work_folder(spark, "test-growth"))
+    s.create()
+    for n in (4, 3):
+        batch = spark.createDataFrame(rows[:n], "start_time timestamp_ntz, country string, competition string, home string, away string")
+        valid, read = _counted(batch)
+        loads.grow_dimensions(s, valid)
+        assert read.value == 2 * n  # for competitions and for teams
+        loads.grow_times(s, valid, at, at + dt.timedelta(1))
+        assert read.value == 3 * n
+        # The second batch brings nothing new.
+        assert sorted(tuple(r)[:3] for r in s.competitions().collect()) == [(0, "Cup", "X"), (1, "League", "X"), (2, "Cup", "Y")]
+        assert sorted(tuple(r)[:3] for r in s.teams().collect()) == [(0, "A", "X"), (1, "B", "X"), (2, "D", "X"), (3, "A", "Y"), (4, "C", "Y")]
+        assert sorted(r["start_time"] for r in s.times().collect()) == [at, at + dt.timedelta(1)]
+
+
 def test_history_then_increment_equals_full_load(spark, data_dir):
     assert jobs.load_equivalence_check(spark, f"{data_dir}/sf0.01").count() == 0
 
