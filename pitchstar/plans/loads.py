@@ -146,11 +146,14 @@ def load_lines(star: Star, lines: DataFrame) -> DataFrame:
     return apply_batch(star, star.staged_rows(), 0)
 
 
-def historical_load(spark: SparkSession, match_files: DataFrame, root: str) -> DataFrame:
-    """Create an empty star under ``root`` and load the current content of every daily CSV file."""
+def historical_load(spark: SparkSession, match_files: DataFrame, root: str, current: bool = False) -> DataFrame:
+    """Create an empty star under ``root`` and load the current content of every daily CSV file.
+
+    ``current`` says that ``match_files`` holds nothing else, being the result of ``current_lines``.
+    """
     star = Star(spark, root)
     star.create()
-    return load_lines(star, csv_files.current_lines(match_files))
+    return load_lines(star, match_files if current else csv_files.current_lines(match_files))
 
 
 def csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -334,15 +337,17 @@ def load_equivalence_check(spark: SparkSession, match_files: DataFrame, root: st
     from pitchstar.functions.calendar import file_day
 
     cut = F.to_date(F.lit(cutoff), "yyyyMMdd")
+    # Which delivery of a file counts does not depend on other files, so it is found once for all three loads.
+    lines = stored(csv_files.current_lines(match_files), f"{root}/lines")
     # The day is read from each file's name once, not for each of its lines.
-    names = stored(match_files.select("file_name").distinct(), f"{root}/file-names")
+    names = stored(lines.select("file_name").distinct(), f"{root}/file-names")
     before = names.where(file_day(F.col("file_name")) < cut)
-    early, late = (match_files.join(before, "file_name", how) for how in ("left_semi", "left_anti"))
-    historical_load(spark, early, f"{root}/a")
+    early, late = (lines.join(before, "file_name", how) for how in ("left_semi", "left_anti"))
+    historical_load(spark, early, f"{root}/a", current=True)
     star_a = Star(spark, f"{root}/a")
-    apply_batch(star_a, csv_files.staged_rows(late).checkpoint(eager=True), 1)
+    apply_batch(star_a, csv_files.staged_rows(late, current=True).checkpoint(eager=True), 1)
     a = natural_multiset(star_a.named_events()).withColumnRenamed("n", "n_a")
-    b = natural_multiset(historical_load(spark, match_files, f"{root}/b")).withColumnRenamed("n", "n_b")
+    b = natural_multiset(historical_load(spark, lines, f"{root}/b", current=True)).withColumnRenamed("n", "n_b")
     key = ["start_time", "competition", "country", "home", "away"]
     joined = a.join(b, key, "full")
     return joined.select(

@@ -106,9 +106,12 @@ def parse_records(records: DataFrame, *keep: str) -> DataFrame:
     return records.where(F.col("n_fields") == 6).select("file_name", "line_no", *keep, F.inline(F.array(parsed)))
 
 
-def staged_rows(match_files: DataFrame) -> DataFrame:
-    """Current content of every daily file as untyped staging rows with file and line."""
-    return parse_records(record_lines(current_lines(match_files)))
+def staged_rows(match_files: DataFrame, current: bool = False) -> DataFrame:
+    """Current content of every daily file as untyped staging rows with file and line.
+
+    ``current`` says that ``match_files`` holds nothing else, being the result of :func:`current_lines`.
+    """
+    return parse_records(record_lines(match_files if current else current_lines(match_files)))
 
 
 def staged_rows_of(lines: DataFrame) -> DataFrame:

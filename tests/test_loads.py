@@ -101,6 +101,23 @@ def test_history_then_increment_equals_full_load(spark, data_dir):
     assert jobs.load_equivalence_check(spark, f"{data_dir}/sf0.01").count() == 0
 
 
+def test_load_orders_are_compared_over_one_choice_of_deliveries(spark):
+    first, again = dt.datetime(2020, 1, 3), dt.datetime(2020, 1, 4)
+    header, name = "Country,Competition,Time,Home,Away,Date", "{}.csv"
+    # Made-up deliveries: the later file came again without one of its matches, and one file has no day in its name.
+    rows = [(name.format(day), 1, header, first) for day in ("20170101", "20190101", "undated")]
+    rows += [(name.format("20170101"), 2, "X,Cup,15:00,A,B,20170101", first), (name.format("undated"), 2, "X,Cup,15:00,A,D,20170105", first)]
+    rows += [(name.format("20190101"), k, f"X,Cup,15:00,A,{'BC'[k - 2]},20190101", first) for k in (2, 3)]
+    rows += [(name.format("20190101"), 2, "X,Cup,15:00,A,B,20190101", again), (None, 2, "X,Cup,15:00,A,Z,20190101", again)]
+    files = spark.createDataFrame(rows, "file_name string, line_no int, line string, arrived_at timestamp_ntz")
+    delivered, read = _counted(files.select("line_no", "file_name", "line", "arrived_at"))
+    root = new_work_folder(spark, "test-orders")
+    assert loads.load_equivalence_check(spark, delivered, root).count() == 0
+    assert read.value == 2 * len(rows)  # once for the latest delivery of each file, once for its lines
+    away = [Counter(r["away"] for r in Star(spark, f"{root}/{run}").named_events().collect()) for run in "ab"]
+    assert away == [Counter("BBD")] * 2
+
+
 def test_correction_upsert_equals_load_of_latest_content(spark, data_dir):
     folder = f"{data_dir}/odd"
     got = jobs.file_correction_upsert(spark, folder)
